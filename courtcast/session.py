@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session clock (feed instants are UTC) and
@@ -35,12 +38,22 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs keep their tables and checkpoints below it so that every executor
-    sees them and they outlive a lost executor.
+    Jobs keep their tables, models and checkpoints below it so that every
+    executor sees them and they outlive a lost executor. A local-mode session
+    without the setting (a single machine, as in tests) gets a fresh folder;
+    a cluster session without it is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-    return path.rstrip("/")
+    path = tempfile.mkdtemp(prefix="courtcast-")
+    spark.conf.set("spark.checkpoint.dir", path)
+    spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
+def run_dir(spark: SparkSession, kind: str) -> str:
+    """A new folder below the shared folder for one run of a job."""
+    return f"{shared_dir(spark)}/courtcast/{kind}/{uuid.uuid4().hex}"
