@@ -31,4 +31,24 @@ REFERENCE_SQL = {
     "unmatched_player_teams": sql.UNMATCHED_PLAYER_TEAMS_SQL,
     "player_latest_identity": sql.PLAYER_LATEST_IDENTITY_SQL,
     "quarantine_rejects": sql.QUARANTINE_REJECTS_SQL,
+    "rebuild_game_tables": sql.REBUILD_GAME_TABLES_SQL,
+    "point_in_time_team_features": sql.POINT_IN_TIME_TEAM_FEATURES_SQL,
+    "moneyline_odds": sql.MONEYLINE_ODDS_SQL,
+    "slate_with_odds": sql.SLATE_WITH_ODDS_SQL,
+    "advance_load_cursor": sql.ADVANCE_LOAD_CURSOR_SQL,
+    "unpredicted_games": sql.UNPREDICTED_GAMES_SQL,
+    "late_final_snapshots": sql.LATE_FINAL_SNAPSHOTS_SQL,
+    "team_form_as_of": sql.TEAM_FORM_AS_OF_SQL,
+    "player_team_changes": sql.PLAYER_TEAM_CHANGES_SQL,
+    "load_reconciliation": sql.LOAD_RECONCILIATION_SQL,
+    "daily_scorecard_trend": sql.DAILY_SCORECARD_TREND_SQL,
+    "ignored_box_corrections": sql.IGNORED_BOX_CORRECTIONS_SQL,
+}
+
+# Loads and streams whose stored result equals another job's result.
+SAME_AS = {
+    "load_finished_games": "flatten_team_games",
+    "stream_finished_games": "flatten_team_games",
+    "stream_player_games": "backfill_player_games",
+    "stream_team_form": "team_form",
 }

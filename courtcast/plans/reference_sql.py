@@ -438,3 +438,175 @@ FROM player_cand WHERE reject_reason IS NOT NULL AND game_id IN (SELECT game_id
 
 APPROX_DISTINCT_PLAYERS_EXACT_SQL = """SELECT league, season, COUNT(*) AS lines, COUNT(DISTINCT player_id) AS players
 FROM player_box_feed GROUP BY league, season"""
+
+REBUILD_GAME_TABLES_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
+{BACKFILL_CTE},
+per_game AS (SELECT game_id, COUNT(*) AS player_rows FROM player_games GROUP BY game_id)
+SELECT t.game_id, t.team_code, t.season, t.points, COALESCE(p.player_rows, 0) AS player_rows
+FROM team_games t LEFT JOIN per_game p ON t.game_id = p.game_id"""
+
+STREAM_PREDICTION_GRADING_SQL = (f"WITH {TEAM_CANDIDATES_CTE},\n{ROLLING_CTE},\n{MATCHUP_CTE},\n"
+                                 f"{_validation('pairs')}\n"
+                                 "SELECT game_id, predicted_winner, actual_winner, correct_winner FROM validation")
+
+_PIT = "OVER (PARTITION BY team_code ORDER BY game_date, game_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"
+POINT_IN_TIME_TEAM_FEATURES_SQL = f"""WITH {TEAM_CANDIDATES_CTE}
+SELECT game_id, team_code, CAST(COUNT(*) {_PIT} AS INTEGER) AS prior_games,
+  AVG(tot_reb) {_PIT} AS avg_tot_reb, AVG(fgm) {_PIT} AS avg_fgm, AVG(fga) {_PIT} AS avg_fga,
+  SUM(fgm) {_PIT} / NULLIF(SUM(fga) {_PIT}, 0) AS avg_fgp,
+  AVG(tpm) {_PIT} AS avg_tpm, AVG(tpa) {_PIT} AS avg_tpa,
+  SUM(tpm) {_PIT} / NULLIF(SUM(tpa) {_PIT}, 0) AS avg_tpp,
+  AVG(ftm) {_PIT} AS avg_ftm, AVG(fta) {_PIT} AS avg_fta,
+  SUM(ftm) {_PIT} / NULLIF(SUM(fta) {_PIT}, 0) AS avg_ftp,
+  AVG(assists) {_PIT} AS avg_assists
+FROM team_games"""
+
+_BOOKS = ("CAST(bookmakers AS JSON)")
+MONEYLINE_CTE = f"""poll AS (
+  SELECT MAX(polled_at) AS poll FROM odds_feed WHERE polled_at <= TIMESTAMPTZ '2026-01-10 14:00:00+00'
+),
+ev AS (
+  SELECT DISTINCT ON (id) o.* FROM odds_feed o JOIN poll ON o.polled_at = poll.poll
+  WHERE {_ny_day('commence_time')} = DATE '{RUN_DAY}'
+),
+books AS (
+  SELECT ev.*, b.idx, b.book FROM ev,
+    LATERAL (SELECT generate_subscripts(j, 1) AS idx, unnest(j) AS book
+             FROM (SELECT CAST(json_extract(bookmakers, '$[*]') AS JSON[]) AS j)) b
+),
+chosen AS (
+  SELECT * FROM (
+    SELECT books.*, row_number() OVER (PARTITION BY id ORDER BY idx) AS rn FROM books
+    WHERE json_extract_string(book, '$.title') = 'Harbor Line') t WHERE rn = 1
+),
+outcomes AS (
+  SELECT c.id, c.home_team, c.away_team, c.commence_time, o.idx, o.outcome FROM chosen c,
+    LATERAL (SELECT generate_subscripts(j, 1) AS idx, unnest(j) AS outcome
+             FROM (SELECT CAST(json_extract(c.book, '$.markets[0].outcomes[*]') AS JSON[]) AS j)) o
+),
+priced AS (
+  SELECT c.id, c.home_team, c.away_team, c.commence_time,
+    (SELECT CAST(json_extract(o.outcome, '$.price') AS DOUBLE) FROM outcomes o
+      WHERE o.id = c.id AND json_extract_string(o.outcome, '$.name') = c.home_team ORDER BY o.idx LIMIT 1) AS home_price,
+    (SELECT CAST(json_extract(o.outcome, '$.price') AS DOUBLE) FROM outcomes o
+      WHERE o.id = c.id AND json_extract_string(o.outcome, '$.name') = c.away_team ORDER BY o.idx LIMIT 1) AS away_price
+  FROM chosen c
+),
+moneyline AS (
+  SELECT id AS event_id, TRY_CAST(commence_time AS TIMESTAMPTZ) AS commence_utc,
+    CASE WHEN starts_with(home_team, 'Port Halden ') THEN 'PH ' || substr(home_team, 13) ELSE home_team END
+      AS home_team,
+    CASE WHEN starts_with(away_team, 'Port Halden ') THEN 'PH ' || substr(away_team, 13) ELSE away_team END
+      AS away_team,
+    home_price, away_price
+  FROM priced
+)"""
+
+MONEYLINE_ODDS_SQL = f"WITH {MONEYLINE_CTE}\nSELECT * FROM moneyline"
+
+SLATE_WITH_ODDS_SQL = f"""WITH {MONEYLINE_CTE},
+{_LATEST},
+slate AS (
+  SELECT id AS game_id, teams_home_code AS home_code, teams_visitors_code AS visitor_code,
+    teams_home_name AS home_name, teams_visitors_name AS visitor_name
+  FROM latest WHERE status_long = 'Scheduled' AND {_ny_day('date_start')} = DATE '{RUN_DAY}'
+),
+best AS (
+  SELECT * FROM (
+    SELECT m.*, row_number() OVER (PARTITION BY home_team, away_team ORDER BY event_id) AS rn FROM moneyline m) t
+  WHERE rn = 1
+)
+SELECT s.game_id, s.home_code, s.visitor_code, COALESCE(b.home_price, 0.0) AS home_odds,
+  COALESCE(b.away_price, 0.0) AS visitor_odds
+FROM slate s LEFT JOIN best b ON s.home_name = b.home_team AND s.visitor_name = b.away_team"""
+
+ADVANCE_LOAD_CURSOR_SQL = f"""WITH c AS (SELECT MAX(cursor_date) AS cursor FROM load_cursor WHERE name = 'LastDateCheck')
+SELECT CAST(d AS DATE) AS load_day, DATE '{RUN_DAY}' - INTERVAL 1 DAY AS new_cursor
+FROM c, generate_series(CAST(c.cursor AS TIMESTAMP), CAST(DATE '{RUN_DAY}' - INTERVAL 1 DAY AS TIMESTAMP),
+                        INTERVAL 1 DAY) AS g(d)
+WHERE c.cursor < DATE '{RUN_DAY}'"""
+
+UNPREDICTED_GAMES_SQL = f"""WITH {_LATEST}
+SELECT id AS game_id, {_ny_day('date_start')} AS game_day, league, status_long AS status
+FROM latest
+WHERE {_ny_day('date_start')} BETWEEN DATE '2025-10-01' AND DATE '{RUN_DAY}'
+  AND id NOT IN (SELECT game_id FROM predictions)"""
+
+LATE_FINAL_SNAPSHOTS_SQL = f"""WITH g AS (
+  SELECT id, MIN({_ny_day('date_start')}) AS game_day,
+    MIN(CASE WHEN status_long = 'Finished' THEN fetched_at END) AS first_final,
+    arg_max(status_long, fetched_at) AS last_status
+  FROM game_feed GROUP BY id
+)
+SELECT id AS game_id, game_day, first_final, last_status FROM g
+WHERE game_day IS NOT NULL AND game_day < DATE '{RUN_DAY}'
+  AND (first_final IS NULL OR CAST(timezone({NY}, first_final) AS DATE) > game_day + INTERVAL 1 DAY)"""
+
+TEAM_FORM_AS_OF_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
+days AS (SELECT DISTINCT game_date AS day FROM team_games
+         WHERE league = 'premier' AND game_date BETWEEN DATE '2025-10-01' AND DATE '2026-01-09'),
+ranked AS (
+  SELECT d.day, t.*, row_number() OVER (PARTITION BY d.day, t.team_code ORDER BY t.game_date DESC, t.game_id DESC)
+    AS rk
+  FROM days d JOIN team_games t ON t.game_date < d.day
+)
+SELECT team_code, day AS as_of_day,
+  AVG(points) AS avg_points, AVG(tot_reb) AS avg_tot_reb, AVG(fgm) AS avg_fgm, AVG(fga) AS avg_fga,
+  {_rate('SUM(fgm)', 'SUM(fga)')} AS avg_fgp, AVG(tpm) AS avg_tpm, AVG(tpa) AS avg_tpa,
+  {_rate('SUM(tpm)', 'SUM(tpa)')} AS avg_tpp, AVG(ftm) AS avg_ftm, AVG(fta) AS avg_fta,
+  {_rate('SUM(ftm)', 'SUM(fta)')} AS avg_ftp, AVG(assists) AS avg_assists
+FROM ranked WHERE rk <= 5 GROUP BY team_code, day"""
+
+PLAYER_TEAM_CHANGES_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
+{BACKFILL_CTE},
+sides AS (SELECT DISTINCT game_id, team_code, game_date FROM team_games),
+rows AS (
+  SELECT p.player_id, p.game_id, p.team_code, s.game_date,
+    lag(p.team_code) OVER (PARTITION BY p.player_id ORDER BY s.game_date, p.game_id) AS from_team
+  FROM player_games p JOIN sides s ON p.game_id = s.game_id AND p.team_code = s.team_code
+)
+SELECT player_id, game_id, game_date AS change_date, from_team, team_code AS to_team
+FROM rows WHERE from_team IS NOT NULL AND from_team <> team_code"""
+
+LOAD_RECONCILIATION_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
+{PLAYER_CANDIDATES_CTE},
+stored AS (SELECT game_id, MAX(season) AS season FROM team_games GROUP BY game_id),
+both_sources AS (
+  SELECT 'team_box' AS source, season, reject_reason FROM team_cand
+  UNION ALL
+  SELECT 'player_box', s.season, c.reject_reason FROM player_cand c JOIN stored s ON c.game_id = s.game_id
+)
+SELECT source, season, COUNT(*) AS candidates, COUNT(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
+  COUNT(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected
+FROM both_sources GROUP BY source, season"""
+
+DAILY_SCORECARD_TREND_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
+{GAME_RESULTS_CTE},
+{_GRADED_CTE},
+days AS (SELECT DISTINCT prediction_date AS d FROM graded),
+win AS (
+  SELECT days.d, g.*, row_number() OVER (PARTITION BY days.d ORDER BY g.prediction_date DESC, g.game_id DESC) AS rk
+  FROM days JOIN graded g ON g.prediction_date <= days.d
+)
+SELECT d AS prediction_date, COUNT(*) AS window_size, ROUND(SQRT(AVG(se_total)), 2) AS rmse_total,
+  {_rate('SUM(CASE WHEN predicted_winner <> actual_winner THEN 1 ELSE 0 END)', 'COUNT(*)')} AS miss_rate
+FROM win WHERE rk <= 100 GROUP BY d"""
+
+IGNORED_BOX_CORRECTIONS_SQL = """WITH d AS (
+  SELECT DISTINCT ON (game_id, team_code, fetched_at) game_id, team_code, fetched_at,
+    """ + ", ".join(f"json_extract_string(statistics, '$[0].{f}') AS {f}" for f in
+                    ["plusMinus", "fgm", "fga", "fgp", "ftm", "fta", "ftp", "tpm", "tpa", "tpp", "offReb", "defReb",
+                     "totReb", "assists", "pFouls", "steals", "turnovers", "blocks"]) + """
+  FROM team_box_feed
+),
+f AS (SELECT * FROM (SELECT d.*, row_number() OVER (PARTITION BY game_id, team_code ORDER BY fetched_at) AS rn
+      FROM d) t WHERE rn = 1),
+c AS (
+  SELECT l.game_id, l.team_code, f.fetched_at AS first_fetched, l.fetched_at AS later_fetched,
+    concat_ws(',', """ + ", ".join(f"CASE WHEN l.{f} IS DISTINCT FROM f.{f} THEN '{f}' END" for f in
+                                   ["plusMinus", "fgm", "fga", "fgp", "ftm", "fta", "ftp", "tpm", "tpa", "tpp",
+                                    "offReb", "defReb", "totReb", "assists", "pFouls", "steals", "turnovers",
+                                    "blocks"]) + """) AS changed_fields
+  FROM d l JOIN f ON l.game_id = f.game_id AND l.team_code = f.team_code AND l.fetched_at > f.fetched_at
+)
+SELECT * FROM c WHERE changed_fields <> ''"""
