@@ -85,6 +85,39 @@ def first_box_deliveries(team_box_feed: DataFrame) -> DataFrame:
     return earliest(team_box_feed, ["game_id", "team_code"])
 
 
+def _game_sides(games: DataFrame) -> DataFrame:
+    """Per finished game: both sides' points and quarter scores, parsed and checked.
+
+    Computed before the join so the per-row checks run once per game and the
+    reject filter above the join only compares precomputed columns.
+    """
+    cols = [F.col("id").alias("game_id"), "league", "season", "date_start", "teams_home_id"]
+    for side in ("home", "visitors"):
+        pts = F.col(f"scores_{side}_points")
+        scores = F.col(f"scores_{side}_linescore")
+        cols += [
+            _linescore_problem(scores).alias(f"{side}_ls_bad"),
+            F.to_json(scores).alias(f"{side}_ls_text"),
+            F.when(invalid(pts, "int"), pts).alias(f"{side}_pts_bad"),
+            parsed(pts).alias(f"{side}_points"),
+            *[parsed(F.get(scores, i)).alias(f"{side}_q{i + 1}") for i in range(4)],
+        ]
+    return games.select(*cols)
+
+
+def _box_stats(boxes: DataFrame) -> DataFrame:
+    """Per chosen box delivery: the first statistics block parsed and checked."""
+    parsed_json = boxes.select("game_id", "team_id", "team_name", "team_code", "statistics",
+                               F.from_json(F.col("statistics"), STATISTICS_SCHEMA).alias("stats"))
+    first = F.get(F.col("stats"), 0)
+    return parsed_json.select(
+        "game_id", "team_id", "team_name", "team_code", "statistics",
+        (F.coalesce(F.size("stats"), F.lit(-1)) < 1).alias("no_stats"),
+        first_invalid([(first[field], kind) for _, field, kind in TEAM_STATS]).alias("stats_bad"),
+        *[parsed(first[field], kind).alias(name) for name, field, kind in TEAM_STATS],
+    )
+
+
 def team_game_candidates(games: DataFrame, boxes: DataFrame) -> DataFrame:
     """Join finished games to their first box deliveries and validate each team row.
 
@@ -92,51 +125,39 @@ def team_game_candidates(games: DataFrame, boxes: DataFrame) -> DataFrame:
     chosen deliveries. Output carries the stored columns, ``reject_reason``,
     ``payload`` and the reject identity.
     """
-    g = games.select(
-        F.col("id").alias("game_id"), "league", "season", "date_start",
-        "teams_home_id", "scores_home_points", "scores_home_linescore",
-        "scores_visitors_points", "scores_visitors_linescore",
-    )
-    b = boxes.select("game_id", "team_id", "team_name", "team_code", "statistics")
-    joined = b.join(g, "game_id")
-
+    joined = _box_stats(boxes).join(_game_sides(games), "game_id")
     home = F.col("team_id") == F.col("teams_home_id")
-    points_text = F.when(home, F.col("scores_home_points")).otherwise(F.col("scores_visitors_points"))
-    scores = F.when(home, F.col("scores_home_linescore")).otherwise(F.col("scores_visitors_linescore"))
-    stats = F.from_json(F.col("statistics"), STATISTICS_SCHEMA)
-    first = F.get(stats, 0)
-    numbers = [(points_text, "int")] + [(first[field], kind) for _, field, kind in TEAM_STATS]
-
-    linescore_bad = _linescore_problem(scores)
-    no_stats = F.coalesce(F.size(stats), F.lit(-1)) < 1
-    null_name = F.col("team_name").isNull()
-    bad_value = first_invalid(numbers)
+
+    def side(name: str):
+        return F.when(home, F.col(f"home_{name}")).otherwise(F.col(f"visitors_{name}"))
+
+    ls_bad = side("ls_bad")
+    bad_value = F.coalesce(side("pts_bad"), F.col("stats_bad"))
     reason = (
-        F.when(linescore_bad, F.lit("linescore"))
-        .when(no_stats, F.lit("no_statistics"))
-        .when(null_name, F.lit("null_name"))
+        F.when(ls_bad, F.lit("linescore"))
+        .when(F.col("no_stats"), F.lit("no_statistics"))
+        .when(F.col("team_name").isNull(), F.lit("null_name"))
         .when(bad_value.isNotNull(), F.lit("bad_number"))
     )
     payload = (
-        F.when(linescore_bad, F.to_json(scores))
-        .when(no_stats, F.col("statistics"))
-        .when(null_name, F.lit(None).cast("string"))
+        F.when(ls_bad, side("ls_text"))
+        .when(F.col("no_stats"), F.col("statistics"))
+        .when(F.col("team_name").isNull(), F.lit(None).cast("string"))
         .otherwise(bad_value)
     )
-    out = joined.select(
+    return joined.select(
         "game_id", "league", "season",
         written_date("date_start").alias("game_date"),
         "team_name", "team_code",
         F.when(home, 1).otherwise(0).alias("is_home"),
-        parsed(points_text).alias("points"),
-        *[parsed(F.get(scores, i)).alias(f"q{i + 1}") for i in range(4)],
-        *[parsed(first[field], kind).alias(name) for name, field, kind in TEAM_STATS],
+        side("points").alias("points"),
+        *[side(f"q{i + 1}").alias(f"q{i + 1}") for i in range(4)],
+        *[F.col(name) for name, _, _ in TEAM_STATS],
         reason.alias("reject_reason"),
         payload.alias("payload"),
         F.lit("team_box").alias("source"),
         F.concat_ws(":", F.col("game_id").cast("string"), F.col("team_code")).alias("record_key"),
     )
-    return out
 
 
 def flatten_team_game_candidates(game_feed: DataFrame, team_box_feed: DataFrame,

@@ -40,7 +40,8 @@ def split_training_rows(team_games: DataFrame, point_in_time: bool = False, seas
 
 
 def fit(rows: DataFrame, trees: int = TREES, depth: int = DEPTH) -> PipelineModel:
-    return pipeline.fit_score_model(rows.where(~F.col("is_test")), trees=trees, depth=depth)
+    """Encoding from all training-set rows, forests from the training split."""
+    return pipeline.fit_score_model(rows, trees=trees, depth=depth)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
