@@ -28,10 +28,40 @@ TEAM_FORM_COLUMNS = [
 ]
 
 
+# Trailing windows run per (team code, week) so no single code's history has to
+# sit in one task; each week borrows the newest rows before it as a halo.
+BUCKET_DAYS = 7
+
+
 def _history(key: str = "team_code") -> Window:
     return Window.partitionBy(key).orderBy(F.col("game_date").asc(), F.col("game_id").asc())
 
 
+def _bucketed_history() -> Window:
+    return Window.partitionBy("team_code", "_bucket").orderBy(F.col("game_date").asc(), F.col("game_id").asc())
+
+
+def with_halo(team_games: DataFrame, lookback: int, bucket_days: int = BUCKET_DAYS) -> DataFrame:
+    """Rows tagged with a time bucket, plus for every bucket the ``lookback``
+    newest rows of the same code from earlier buckets (``_own`` false).
+
+    A trailing window of up to ``lookback`` preceding rows, computed per
+    (team_code, _bucket) over this input and kept for ``_own`` rows, equals
+    the same window over each code's whole history. Only each bucket's last
+    ``lookback`` rows are re-ranked per code, a table bounded by the number
+    of buckets, so a code with a huge history is still split by time.
+    """
+    rows = team_games.withColumn("_bucket", F.floor(F.unix_date("game_date") / bucket_days)).withColumn(
+        "_own", F.lit(True))
+    newest = Window.partitionBy("team_code", "_bucket").orderBy(F.col("game_date").desc(), F.col("game_id").desc())
+    tails = rows.withColumn("_k", F.row_number().over(newest)).where(F.col("_k") <= lookback).drop("_k")
+    ahead = _history().rowsBetween(1, lookback)
+    tails = tails.withColumn("_targets", F.collect_set("_bucket").over(ahead))
+    halo = tails.select("*", F.explode("_targets").alias("_target")).where(F.col("_target") != F.col("_bucket"))
+    halo = halo.drop("_bucket", "_targets").withColumnRenamed("_target", "_bucket").withColumn("_own", F.lit(False))
+    return rows.unionByName(halo.select(*rows.columns))
+
+
 def _window_form(frame: Window, scale: float = 1.0) -> list:
     cols = []
     for c in FORM_COLUMNS:
@@ -44,41 +74,37 @@ def _window_form(frame: Window, scale: float = 1.0) -> list:
     return cols
 
 
-def team_rolling_features(team_games: DataFrame, window: int = 5) -> DataFrame:
-    """Form at each game over that game and up to ``window - 1`` before it.
+def with_rolling_features(team_games: DataFrame, window: int = 5) -> DataFrame:
+    """All team-game columns plus the rolling form columns.
 
-    Ratios are sum(made) / sum(attempted) on a 0 to 1 scale, null when nothing
+    Form at each game covers that game and up to ``window - 1`` before it;
+    ratios are sum(made) / sum(attempted) on a 0 to 1 scale, null when nothing
     was attempted. This is the training view: a game's own stats are included.
     """
-    frame = _history().rowsBetween(-(window - 1), Window.currentRow)
-    return team_games.select("game_id", "team_code", "game_date", *_window_form(frame))
+    frame = _bucketed_history().rowsBetween(-(window - 1), Window.currentRow)
+    rows = with_halo(team_games, window - 1)
+    out = rows.select("*", *_window_form(frame)).where(F.col("_own"))
+    return out.drop("_bucket", "_own")
 
 
-def with_rolling_features(team_games: DataFrame, window: int = 5) -> DataFrame:
-    """All team-game columns plus the rolling form columns (one window pass)."""
-    frame = _history().rowsBetween(-(window - 1), Window.currentRow)
-    return team_games.select("*", *_window_form(frame))
+def team_rolling_features(team_games: DataFrame, window: int = 5) -> DataFrame:
+    return with_rolling_features(team_games, window).select("game_id", "team_code", "game_date", *AVG_COLUMNS)
 
 
-def point_in_time_team_features(team_games: DataFrame, window: int = 5, scale: float = 1.0) -> DataFrame:
-    """Form before each game from the ``window`` previous games only (no leakage).
-
-    ``prior_games`` counts the games in the window; a team's first game has 0
-    and null features.
-    """
-    frame = _history().rowsBetween(-window, -1)
-    return team_games.select(
-        "game_id", "team_code",
-        F.count(F.lit(1)).over(frame).cast("int").alias("prior_games"),
-        *_window_form(frame, scale),
-    )
+def with_point_in_time_features(team_games: DataFrame, window: int = 5, scale: float = 1.0) -> DataFrame:
+    """All team-game columns plus ``prior_games`` and the form over the
+    ``window`` previous games only (no leakage); a code's first game has
+    ``prior_games`` 0 and null features."""
+    frame = _bucketed_history().rowsBetween(-window, -1)
+    rows = with_halo(team_games, window)
+    out = rows.select("*", F.count(F.lit(1)).over(frame).cast("int").alias("prior_games"),
+                      *_window_form(frame, scale)).where(F.col("_own"))
+    return out.drop("_bucket", "_own")
 
 
-def with_point_in_time_features(team_games: DataFrame, window: int = 5, scale: float = 1.0) -> DataFrame:
-    """All team-game columns plus ``prior_games`` and the point-in-time form."""
-    frame = _history().rowsBetween(-window, -1)
-    return team_games.select(
-        "*", F.count(F.lit(1)).over(frame).cast("int").alias("prior_games"), *_window_form(frame, scale))
+def point_in_time_team_features(team_games: DataFrame, window: int = 5, scale: float = 1.0) -> DataFrame:
+    return with_point_in_time_features(team_games, window, scale).select(
+        "game_id", "team_code", "prior_games", *AVG_COLUMNS)
 
 
 def recent_games(team_games: DataFrame, last_n: int = 5) -> DataFrame:

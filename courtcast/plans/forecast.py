@@ -151,3 +151,56 @@ def scoring_rows_dated(pairs: DataFrame, current: DataFrame) -> DataFrame:
     rows = attach_form(pairs.select("home_code", "visitor_code", "game_date"), current)
     return rows.select("home_code", "visitor_code", "game_date", F.year(d).alias("year"), F.month(d).alias("month"),
                        F.dayofmonth(d).alias("day"), *FORM_FEATURES)
+
+
+LEAGUE_FORECAST_COLUMNS = ["league", "game_id", "home_code", "visitor_code"] + TARGETS
+
+
+def league_training_rows(team_games: DataFrame, league: str, season=SEASON, limit=TRAIN_LIMIT) -> DataFrame:
+    """One league's training set: its newest ``limit`` paired games of ``season``."""
+    hist = matchups.full_matchup_history(team_games, FORM_WINDOW, keep_partition_columns=True)
+    rows = hist.where((F.col("home_league") == league) & (F.col("home_season") == season))
+    rows = matchups.newest(rows.select(*matchups.MATCHUP_COLUMNS), limit)
+    return pipeline.with_split(training_rows(rows))
+
+
+def forecast_by_league(spark: SparkSession, team_games: DataFrame, game_feed: DataFrame, day=RUN_DAY,
+                       trees: int = TREES, depth: int = DEPTH, parallel_leagues: int = 2) -> DataFrame:
+    """Fit one score model per league that has games scheduled on ``day`` and
+    forecast that league's slate with it. Leagues are few; their fits run as
+    concurrent Spark jobs. Games with codes a league model never saw are left out."""
+    from concurrent.futures import ThreadPoolExecutor
+    from courtcast.operators.snapshots import latest_snapshots
+
+    slate = odds.eastern_day_slate(game_feed, day)
+    leagues_of = latest_snapshots(game_feed).select(F.col("id").alias("game_id"), "league")
+    slate = slate.join(leagues_of, "game_id").cache()
+    current = form.team_form(team_games, FORM_WINDOW).cache()
+    # The distinct leagues of one day's slate: a handful of names.
+    leagues = sorted(r.league for r in slate.select("league").distinct().collect())
+
+    def one(league: str) -> DataFrame | None:
+        rows = league_training_rows(team_games, league).cache()
+        if rows.where(~F.col("is_test")).limit(1).count() == 0:
+            return None
+        model = pipeline.fit_score_model(rows, trees=trees, depth=depth)
+        feats = scoring_rows(slate.where(F.col("league") == league), current, day).where(pipeline.seen_codes(model))
+        scored = pipeline.predict(model, feats)
+        return scored.select(F.lit(league).alias("league"), "game_id", "home_code", "visitor_code",
+                             *[F.col(f"pred_{t}").alias(t) for t in TARGETS])
+
+    with ThreadPoolExecutor(max_workers=parallel_leagues) as pool:
+        parts = [p for p in pool.map(one, leagues) if p is not None]
+    if not parts:
+        return spark.createDataFrame([], "league string, game_id long, home_code string, visitor_code string, "
+                                         + ", ".join(f"{t} double" for t in TARGETS))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def forecast_by_league_models(spark: SparkSession, data_dir: str, day=RUN_DAY) -> DataFrame:
+    """Per-league score models applied to each league's scheduled games of ``day``."""
+    tg = _team_games(spark, data_dir, day)
+    return forecast_by_league(spark, tg, read_table(spark, data_dir, "game_feed"), day)

@@ -60,3 +60,21 @@ def test_form_as_of_uses_only_earlier_days(one_team, spark):
     # On 11-03 only games 1 and 2 were played; on 11-07 games 2..6 are the last five.
     assert got["2024-11-03"].avg_fgm == 41
     assert got["2024-11-07"].avg_fgm == 42
+
+
+@pytest.mark.parametrize("bucket_days", [1, 3, 30])
+def test_bucketed_windows_equal_whole_history_windows(spark, sf01, bucket_days):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from courtcast.plans.reports import load_team_games
+    tg = load_team_games(spark, sf01).cache()
+    whole = Window.partitionBy("team_code").orderBy("game_date", "game_id").rowsBetween(-5, -1)
+    want = tg.select("game_id", "team_code", F.count(F.lit(1)).over(whole).alias("n"),
+                     F.sum("fgm").over(whole).alias("s"))
+    rows = form.with_halo(tg, 5, bucket_days)
+    part = Window.partitionBy("team_code", "_bucket").orderBy("game_date", "game_id").rowsBetween(-5, -1)
+    got = rows.select("game_id", "team_code", "_own", F.count(F.lit(1)).over(part).alias("n"),
+                      F.sum("fgm").over(part).alias("s")).where("_own").drop("_own")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
