@@ -37,11 +37,11 @@ def _history(key: str = "team_code") -> Window:
     return Window.partitionBy(key).orderBy(F.col("game_date").asc(), F.col("game_id").asc())
 
 
-def _bucketed_history() -> Window:
-    return Window.partitionBy("team_code", "_bucket").orderBy(F.col("game_date").asc(), F.col("game_id").asc())
+def _bucketed_history(key: str = "team_code") -> Window:
+    return Window.partitionBy(key, "_bucket").orderBy(F.col("game_date").asc(), F.col("game_id").asc())
 
 
-def with_halo(team_games: DataFrame, lookback: int, bucket_days: int = BUCKET_DAYS) -> DataFrame:
+def with_halo(team_games: DataFrame, lookback: int, bucket_days: int = BUCKET_DAYS, key: str = "team_code") -> DataFrame:
     """Rows tagged with a time bucket, plus for every bucket the ``lookback``
     newest rows of the same code from earlier buckets (``_own`` false).
 
@@ -53,9 +53,9 @@ def with_halo(team_games: DataFrame, lookback: int, bucket_days: int = BUCKET_DA
     """
     rows = team_games.withColumn("_bucket", F.floor(F.unix_date("game_date") / bucket_days)).withColumn(
         "_own", F.lit(True))
-    newest = Window.partitionBy("team_code", "_bucket").orderBy(F.col("game_date").desc(), F.col("game_id").desc())
+    newest = Window.partitionBy(key, "_bucket").orderBy(F.col("game_date").desc(), F.col("game_id").desc())
     tails = rows.withColumn("_k", F.row_number().over(newest)).where(F.col("_k") <= lookback).drop("_k")
-    ahead = _history().rowsBetween(1, lookback)
+    ahead = _history(key).rowsBetween(1, lookback)
     tails = tails.withColumn("_targets", F.collect_set("_bucket").over(ahead))
     halo = tails.select("*", F.explode("_targets").alias("_target")).where(F.col("_target") != F.col("_bucket"))
     halo = halo.drop("_bucket", "_targets").withColumnRenamed("_target", "_bucket").withColumn("_own", F.lit(False))
@@ -151,8 +151,8 @@ def team_form_as_of(team_games: DataFrame, days: DataFrame, first_day: dt.date |
     its validity span is expanded to days and equi-joined to ``days``; no
     (team x day) product is formed.
     """
-    asc = _history()
-    frame = asc.rowsBetween(-(last_n - 1), Window.currentRow)
+    part = _bucketed_history()
+    frame = part.rowsBetween(-(last_n - 1), Window.currentRow)
     aggs = [F.avg("points").over(frame).cast("double").alias("avg_points")]
     for c in FORM_COLUMNS:
         if c in RATIOS:
@@ -162,11 +162,17 @@ def team_form_as_of(team_games: DataFrame, days: DataFrame, first_day: dt.date |
             aggs.append(F.avg(c).over(frame).cast("double").alias(f"avg_{c}"))
     lo = F.lit(first_day).cast("date")
     hi = F.lit(last_day).cast("date")
-    rolled = team_games.select(
-        "team_code", "game_date",
-        F.lead("game_date").over(asc).alias("next_date"),
-        *aggs,
-    )
+    rows = with_halo(team_games, last_n - 1)
+    rolled = rows.select("team_code", "game_date", "_bucket", "_own",
+                         F.lead("game_date").over(part).alias("lead_in_bucket"), *aggs).where(F.col("_own"))
+    # The row after a bucket's last row is the first row of the code's next bucket;
+    # the per-bucket table is bounded by the number of weeks per code.
+    firsts = rows.where(F.col("_own")).groupBy("team_code", "_bucket").agg(F.min("game_date").alias("first_date"))
+    firsts = firsts.select("team_code", "_bucket", F.lead("first_date").over(
+        Window.partitionBy("team_code").orderBy("_bucket")).alias("next_bucket_date"))
+    rolled = rolled.join(firsts, ["team_code", "_bucket"]).select(
+        "team_code", "game_date", F.coalesce("lead_in_bucket", "next_bucket_date").alias("next_date"),
+        *[F.col(c) for c in TEAM_FORM_COLUMNS[1:]])
     # Only a code's last game of a date starts a span; the next date ends it.
     rolled = rolled.where(F.col("next_date").isNull() | (F.col("next_date") > F.col("game_date")))
     spans = rolled.select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.functions.rounding import hundredths
+from courtcast.operators.form import with_halo
 
 GAME_LOG_COLUMNS = ["game_id", "game_date", "team_code", "opp_team", "first_name", "last_name", "minutes",
                     "points", "tpm", "tpp", "fgm", "fgp", "ftm", "ftp", "tot_reb", "assists", "steals",
@@ -117,8 +118,10 @@ def player_team_changes(player_games: DataFrame, team_games: DataFrame) -> DataF
     """Rows where a player's team code differs from their previous game's."""
     sides = team_games.select("game_id", "team_code", "game_date").dropDuplicates(["game_id", "team_code"])
     rows = player_games.select("player_id", "game_id", "team_code").join(sides, ["game_id", "team_code"])
-    w = Window.partitionBy("player_id").orderBy("game_date", "game_id")
-    moved = rows.select("*", F.lag("team_code").over(w).alias("from_team"))
+    # The previous game is found per (player, week) with one borrowed earlier row.
+    rows = with_halo(rows, 1, key="player_id")
+    w = Window.partitionBy("player_id", "_bucket").orderBy("game_date", "game_id")
+    moved = rows.select("*", F.lag("team_code").over(w).alias("from_team")).where(F.col("_own"))
     return moved.where(F.col("from_team").isNotNull() & (F.col("from_team") != F.col("team_code"))).select(
         "player_id", "game_id", F.col("game_date").alias("change_date"), "from_team",
         F.col("team_code").alias("to_team"))

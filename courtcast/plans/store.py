@@ -72,7 +72,10 @@ class TableStore:
         schema, partitions, key = TABLES[table]
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         if key is not None:
-            rows = rows.join(self.read(table).select(*key), key, "left_anti")
+            # Partition columns join too: the key determines them, and matching on
+            # them lets dynamic partition pruning skip stored partitions.
+            on = partitions + [k for k in key if k not in partitions]
+            rows = rows.join(self.read(table).select(*on), on, "left_anti")
         writer = rows.write.mode("append")
         if partitions:
             writer = writer.partitionBy(*partitions)
