@@ -204,3 +204,85 @@ def forecast_by_league_models(spark: SparkSession, data_dir: str, day=RUN_DAY) -
     """Per-league score models applied to each league's scheduled games of ``day``."""
     tg = _team_games(spark, data_dir, day)
     return forecast_by_league(spark, tg, read_table(spark, data_dir, "game_feed"), day)
+
+
+BACKTEST_COLUMNS = ["game_id", "game_date", "model_day", "home_code", "visitor_code"] + TARGETS + [
+    "actual_home_points", "actual_visitor_points", "predicted_winner", "actual_winner", "correct_winner"]
+
+
+def walk_forward(team_games: DataFrame, first_day, last_day, refit_days: int = 7, season=SEASON,
+                 limit=TRAIN_LIMIT, trees: int = TREES, depth: int = DEPTH, parallel_blocks: int = 3) -> DataFrame:
+    """Replay [first_day, last_day]: every ``refit_days`` days refit the score model on
+    matchups dated before that day, forecast each game of the following days from the
+    form teams had at the start of its day, and grade it against the result.
+
+    Forecasts never see their own game or later games: the model is fitted on
+    earlier games only and the form is the as-of-day form.
+    """
+    import datetime as dt
+    from concurrent.futures import ThreadPoolExecutor
+
+    from courtcast.model.features import FORM_FEATURES
+    from courtcast.operators.form import AVG_COLUMNS
+
+    first = dt.date.fromisoformat(str(first_day))
+    last = dt.date.fromisoformat(str(last_day))
+    starts = []
+    d = first
+    while d <= last:
+        starts.append(d)
+        d += dt.timedelta(days=refit_days)
+    results = matchups.game_results(team_games).where(
+        F.col("game_date").between(F.lit(first), F.lit(last)) & (F.col("season") == season)).cache()
+    days = results.select(F.col("game_date").alias("day")).distinct()
+    as_of = form.team_form_as_of(team_games, days, first, last, FORM_WINDOW).withColumnRenamed(
+        "as_of_day", "game_date").cache()
+    history = matchups.full_matchup_history(team_games, FORM_WINDOW).cache()
+
+    def block(start: dt.date) -> DataFrame | None:
+        end = min(start + dt.timedelta(days=refit_days - 1), last)
+        train = matchups.newest(history.where(F.col("game_date") < F.lit(start)), limit)
+        rows = pipeline.with_split(training_rows(train)).cache()
+        if rows.where(~F.col("is_test")).limit(1).count() == 0:
+            return None
+        model = pipeline.fit_score_model(rows, trees=trees, depth=depth)
+        games = results.where(F.col("game_date").between(F.lit(start), F.lit(end)))
+        home = as_of.select(F.col("team_code").alias("home_code"), "game_date",
+                            *[F.col(c).alias(f"home_{c}") for c in AVG_COLUMNS])
+        visitor = as_of.select(F.col("team_code").alias("visitor_code"), "game_date",
+                               *[F.col(c).alias(f"visitor_{c}") for c in AVG_COLUMNS])
+        feats = (games.select("game_id", "game_date", "home_code", "visitor_code")
+                 .join(home, ["home_code", "game_date"]).join(visitor, ["visitor_code", "game_date"]))
+        feats = feats.select("game_id", "game_date", "home_code", "visitor_code", F.year("game_date").alias("year"),
+                             F.month("game_date").alias("month"), F.dayofmonth("game_date").alias("day"),
+                             *FORM_FEATURES).where(pipeline.seen_codes(model))
+        scored = pipeline.predict(model, feats).select(
+            "game_id", F.lit(start).alias("model_day"), *[F.col(f"pred_{t}").alias(t) for t in TARGETS])
+        return scored
+
+    with ThreadPoolExecutor(max_workers=parallel_blocks) as pool:
+        parts = [p for p in pool.map(block, starts) if p is not None]
+    if not parts:
+        raise ValueError("no training games before the first replay day")
+    forecasts = parts[0]
+    for p in parts[1:]:
+        forecasts = forecasts.unionByName(p)
+    return _grade_backtest(forecasts, results)
+
+
+def _grade_backtest(forecasts: DataFrame, results: DataFrame) -> DataFrame:
+    from courtcast.functions.grading import hit_label, winner
+    r = results.select("game_id", "game_date", "home_code", "visitor_code",
+                       F.col("home_points").alias("actual_home_points"),
+                       F.col("visitor_points").alias("actual_visitor_points"), F.col("winner").alias("actual_winner"))
+    j = forecasts.join(r, "game_id")
+    predicted = winner(F.col("home_plus_minus"), F.col("home_code"), F.col("visitor_code"))
+    return j.select("game_id", "game_date", "model_day", "home_code", "visitor_code", *TARGETS,
+                    "actual_home_points", "actual_visitor_points", predicted.alias("predicted_winner"),
+                    "actual_winner", hit_label(predicted, F.col("actual_winner")).alias("correct_winner"))
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, first_day="2025-10-01", last_day="2026-01-09",
+                          refit_days: int = 7) -> DataFrame:
+    """Walk-forward replay of the forecast period with weekly refits."""
+    return walk_forward(_team_games(spark, data_dir), first_day, last_day, refit_days)
