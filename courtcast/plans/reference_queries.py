@@ -43,6 +43,9 @@ REFERENCE_SQL = {
     "load_reconciliation": sql.LOAD_RECONCILIATION_SQL,
     "daily_scorecard_trend": sql.DAILY_SCORECARD_TREND_SQL,
     "ignored_box_corrections": sql.IGNORED_BOX_CORRECTIONS_SQL,
+    "scoring_features": sql.SCORING_FEATURES_SQL,
+    "unmatched_odds_events": sql.UNMATCHED_ODDS_EVENTS_SQL,
+    "feed_duplicate_report": sql.FEED_DUPLICATE_REPORT_SQL,
 }
 
 # Loads and streams whose stored result equals another job's result.

@@ -610,3 +610,59 @@ c AS (
   FROM d l JOIN f ON l.game_id = f.game_id AND l.team_code = f.team_code AND l.fetched_at > f.fetched_at
 )
 SELECT * FROM c WHERE changed_fields <> ''"""
+
+_ALIAS = "CASE WHEN starts_with({c}, 'Port Halden ') THEN 'PH ' || substr({c}, 13) ELSE {c} END"
+
+SCORING_FEATURES_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
+{_LATEST},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY team_code ORDER BY game_date DESC, game_id DESC) AS rk FROM team_games),
+tf AS (
+  SELECT team_code, AVG(tot_reb) AS avg_tot_reb, AVG(fgm) AS avg_fgm, AVG(fga) AS avg_fga,
+    {_rate('SUM(fgm)', 'SUM(fga)')} AS avg_fgp, AVG(tpm) AS avg_tpm, AVG(tpa) AS avg_tpa,
+    {_rate('SUM(tpm)', 'SUM(tpa)')} AS avg_tpp, AVG(ftm) AS avg_ftm, AVG(fta) AS avg_fta,
+    {_rate('SUM(ftm)', 'SUM(fta)')} AS avg_ftp, AVG(assists) AS avg_assists
+  FROM ranked WHERE rk <= 5 GROUP BY team_code),
+slate AS (
+  SELECT id AS game_id, teams_home_code AS home_code, teams_visitors_code AS visitor_code FROM latest
+  WHERE status_long = 'Scheduled' AND {_ny_day('date_start')} = DATE '{RUN_DAY}')
+SELECT s.game_id, s.home_code, s.visitor_code, 2026 AS year, 1 AS month, 10 AS day,
+  {', '.join(f'h.avg_{c} AS home_avg_{c}' for c in _AVG)},
+  {', '.join(f'v.avg_{c} AS visitor_avg_{c}' for c in _AVG)}
+FROM slate s JOIN tf h ON s.home_code = h.team_code JOIN tf v ON s.visitor_code = v.team_code"""
+
+UNMATCHED_ODDS_EVENTS_SQL = f"""WITH {_LATEST},
+events AS (
+  SELECT DISTINCT id AS event_id, {_ny_day('commence_time')} AS day,
+    {_ALIAS.format(c='home_team')} AS home_team, {_ALIAS.format(c='away_team')} AS away_team
+  FROM (SELECT DISTINCT id, home_team, away_team, commence_time FROM odds_feed) o),
+games AS (
+  SELECT DISTINCT {_ny_day('date_start')} AS day, teams_home_name AS home_team, teams_visitors_name AS away_team
+  FROM latest WHERE {_ny_day('date_start')} IS NOT NULL)
+SELECT e.* FROM events e
+WHERE NOT EXISTS (SELECT 1 FROM games g WHERE g.day = e.day AND g.home_team = e.home_team
+                  AND g.away_team = e.away_team)"""
+
+
+def _dup(feed: str, table: str, ts: str, entity: str, per_day: bool) -> str:
+    day = f"CAST(timezone('UTC', {ts}) AS DATE)"
+    if per_day:
+        firsts = f"SELECT fetch_day, COUNT(*) AS firsts FROM (SELECT DISTINCT {entity}, {day} AS fetch_day FROM {table}) GROUP BY 1"
+    else:
+        firsts = (f"SELECT fetch_day, COUNT(*) AS firsts FROM (SELECT {entity}, MIN({day}) AS fetch_day FROM {table} "
+                  f"GROUP BY {entity}) GROUP BY 1")
+    return f"""SELECT '{feed}' AS feed, t.fetch_day, t.rows, e.exact_repeats, t.rows - COALESCE(f.firsts, 0) AS entity_repeats
+FROM (SELECT {day} AS fetch_day, COUNT(*) AS rows FROM {table} GROUP BY 1) t
+JOIN (SELECT t2.fetch_day, t2.rows - d.n AS exact_repeats
+      FROM (SELECT {day} AS fetch_day, COUNT(*) AS rows FROM {table} GROUP BY 1) t2
+      JOIN (SELECT {day} AS fetch_day, COUNT(*) AS n FROM (SELECT DISTINCT * FROM {table}) GROUP BY 1) d
+      ON t2.fetch_day = d.fetch_day) e ON t.fetch_day = e.fetch_day
+LEFT JOIN ({firsts}) f ON t.fetch_day = f.fetch_day"""
+
+
+FEED_DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join([
+    _dup("game", "game_feed", "fetched_at", "id", False),
+    _dup("team_box", "team_box_feed", "fetched_at", "game_id, team_id", False),
+    _dup("player_box", "player_box_feed", "fetched_at", "game_id, player_id", False),
+    _dup("odds", "odds_feed", "polled_at", "id", True),
+])
