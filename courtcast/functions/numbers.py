@@ -3,6 +3,9 @@
 A missing value counts as 0. Text that is present but not a number of the
 expected kind (empty, ``-``, ``34:12``, ``45.5`` for a count) is invalid and
 sends the row to the rejects table instead of being hidden as 0.
+
+Each helper builds one SQL expression, so wide projections over many stat
+fields cost one expression parse per column.
 """
 
 from __future__ import annotations
@@ -15,25 +18,29 @@ def as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parsed(c: Column | str, kind: str = "int") -> Column:
-    """The value as ``kind``; null text becomes 0, invalid text becomes null."""
-    c = as_col(c)
-    return F.when(c.isNull(), F.lit(0).cast(kind)).otherwise(c.try_cast(kind))
+def parsed_sql(text: str, kind: str = "int") -> str:
+    """SQL: the value of ``text`` as ``kind``; null becomes 0, invalid text null."""
+    return f"CASE WHEN {text} IS NULL THEN CAST(0 AS {kind}) ELSE try_cast({text} AS {kind}) END"
+
+
+def invalid_sql(text: str, kind: str = "int") -> str:
+    """SQL: true when ``text`` is present but does not parse as ``kind``."""
+    return f"({text} IS NOT NULL AND try_cast({text} AS {kind}) IS NULL)"
+
+
+def first_invalid_sql(values: list[tuple[str, str]]) -> str:
+    """SQL: the first invalid text among ``(expression, kind)`` pairs, else null."""
+    return "coalesce(" + ", ".join(f"CASE WHEN {invalid_sql(t, k)} THEN {t} END" for t, k in values) + ")"
 
 
-def invalid(c: Column | str, kind: str = "int") -> Column:
-    """True when the text is present but does not parse as ``kind``."""
-    c = as_col(c)
-    return c.isNotNull() & c.try_cast(kind).isNull()
+def parsed(c: str, kind: str = "int") -> Column:
+    """The value of SQL expression or column name ``c`` as ``kind`` (null -> 0)."""
+    return F.expr(parsed_sql(c, kind))
 
 
-def first_invalid(values: list[tuple[Column, str]]) -> Column:
-    """Text of the first invalid value among ``(column, kind)`` pairs, else null."""
-    return F.coalesce(*[F.when(invalid(c, kind), c) for c, kind in values])
+def invalid(c: str, kind: str = "int") -> Column:
+    return F.expr(invalid_sql(c, kind))
 
 
-def any_invalid(values: list[tuple[Column, str]]) -> Column:
-    out = F.lit(False)
-    for c, kind in values:
-        out = out | invalid(c, kind)
-    return out
+def first_invalid(values: list[tuple[str, str]]) -> Column:
+    return F.expr(first_invalid_sql(values))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions.numbers import first_invalid, invalid, parsed
+from courtcast.functions.numbers import first_invalid_sql, invalid_sql, parsed_sql
 from courtcast.functions.time import written_date
 from courtcast.operators.snapshots import earliest, first_finished_snapshots
 from courtcast.sources.schemas import STATISTICS_SCHEMA
@@ -62,12 +62,10 @@ def rejected(candidates: DataFrame) -> DataFrame:
     return candidates.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def _linescore_problem(scores: Column) -> Column:
-    """True when fewer than four quarter scores arrive or one of the first four is not a number."""
-    bad_entry = F.lit(False)
-    for i in range(4):
-        bad_entry = bad_entry | invalid(F.get(scores, i), "int")
-    return (F.coalesce(F.size(scores), F.lit(-1)) < 4) | bad_entry
+def _linescore_problem_sql(scores: str) -> str:
+    """SQL: fewer than four quarter scores, or one of the first four is not a number."""
+    bad = " OR ".join(invalid_sql(f"get({scores}, {i})", "int") for i in range(4))
+    return f"(coalesce(size({scores}), -1) < 4 OR {bad})"
 
 
 def finished_games(game_feed: DataFrame, as_of: dt.date | str | None, since: dt.date | str | None = None) -> DataFrame:
@@ -91,30 +89,30 @@ def _game_sides(games: DataFrame) -> DataFrame:
     Computed before the join so the per-row checks run once per game and the
     reject filter above the join only compares precomputed columns.
     """
-    cols = [F.col("id").alias("game_id"), "league", "season", "date_start", "teams_home_id"]
+    cols = ["id AS game_id", "league", "season", "date_start", "teams_home_id"]
     for side in ("home", "visitors"):
-        pts = F.col(f"scores_{side}_points")
-        scores = F.col(f"scores_{side}_linescore")
+        pts = f"scores_{side}_points"
+        scores = f"scores_{side}_linescore"
         cols += [
-            _linescore_problem(scores).alias(f"{side}_ls_bad"),
-            F.to_json(scores).alias(f"{side}_ls_text"),
-            F.when(invalid(pts, "int"), pts).alias(f"{side}_pts_bad"),
-            parsed(pts).alias(f"{side}_points"),
-            *[parsed(F.get(scores, i)).alias(f"{side}_q{i + 1}") for i in range(4)],
+            f"{_linescore_problem_sql(scores)} AS {side}_ls_bad",
+            f"to_json({scores}) AS {side}_ls_text",
+            f"CASE WHEN {invalid_sql(pts)} THEN {pts} END AS {side}_pts_bad",
+            f"{parsed_sql(pts)} AS {side}_points",
+            *[f"{parsed_sql(f'get({scores}, {i})')} AS {side}_q{i + 1}" for i in range(4)],
         ]
-    return games.select(*cols)
+    return games.selectExpr(*cols)
 
 
 def _box_stats(boxes: DataFrame) -> DataFrame:
     """Per chosen box delivery: the first statistics block parsed and checked."""
     parsed_json = boxes.select("game_id", "team_id", "team_name", "team_code", "statistics",
                                F.from_json(F.col("statistics"), STATISTICS_SCHEMA).alias("stats"))
-    first = F.get(F.col("stats"), 0)
-    return parsed_json.select(
+    fields = [(f"get(stats, 0).{field}", kind) for _, field, kind in TEAM_STATS]
+    return parsed_json.selectExpr(
         "game_id", "team_id", "team_name", "team_code", "statistics",
-        (F.coalesce(F.size("stats"), F.lit(-1)) < 1).alias("no_stats"),
-        first_invalid([(first[field], kind) for _, field, kind in TEAM_STATS]).alias("stats_bad"),
-        *[parsed(first[field], kind).alias(name) for name, field, kind in TEAM_STATS],
+        "coalesce(size(stats), -1) < 1 AS no_stats",
+        f"{first_invalid_sql(fields)} AS stats_bad",
+        *[f"{parsed_sql(text, kind)} AS {name}" for (text, kind), (name, _, _) in zip(fields, TEAM_STATS)],
     )
 
 
@@ -175,28 +173,22 @@ def first_player_lines(player_box_feed: DataFrame) -> DataFrame:
     return earliest(player_box_feed, ["game_id", "player_id"])
 
 
-def player_line_candidates(lines: DataFrame, season: Column | None = None) -> DataFrame:
-    """Validate chosen player lines. ``season`` overrides the envelope season."""
-    numbers = [(F.col(field), kind) for _, field, kind in PLAYER_STATS]
-    bad_value = first_invalid(numbers)
-    bad_minutes = invalid("min", "int")
-    reason = (
-        F.when(bad_value.isNotNull(), F.lit("bad_number"))
-        .when(bad_minutes, F.lit("bad_minutes"))
-    )
-    payload = F.when(bad_value.isNotNull(), bad_value).otherwise(F.col("min"))
-    return lines.select(
-        "player_id", "game_id",
-        (season if season is not None else F.col("season")).alias("season"),
-        F.col("player_firstname").alias("first_name"),
-        F.col("player_lastname").alias("last_name"),
-        "team_name", "team_code",
-        parsed("min").alias("minutes"),
-        *[parsed(field, kind).alias(name) for name, field, kind in PLAYER_STATS],
-        reason.alias("reject_reason"),
-        F.when(reason.isNotNull(), payload).alias("payload"),
-        F.lit("player_box").alias("source"),
-        F.concat_ws(":", F.col("game_id").cast("string"), F.col("player_id").cast("string")).alias("record_key"),
+def player_line_candidates(lines: DataFrame, season: str | None = None) -> DataFrame:
+    """Validate chosen player lines. ``season`` names a column overriding the envelope season."""
+    numbers = [(f"`{field}`", kind) for _, field, kind in PLAYER_STATS]
+    bad_value = first_invalid_sql(numbers)
+    bad_minutes = invalid_sql("`min`", "int")
+    checked = lines.selectExpr(
+        "*", f"{bad_value} AS _bad_value", f"{bad_minutes} AS _bad_minutes")
+    return checked.selectExpr(
+        "player_id", "game_id", f"{season or 'season'} AS season",
+        "player_firstname AS first_name", "player_lastname AS last_name", "team_name", "team_code",
+        f"{parsed_sql('`min`')} AS minutes",
+        *[f"{parsed_sql(text, kind)} AS {name}" for (text, kind), (name, _, _) in zip(numbers, PLAYER_STATS)],
+        "CASE WHEN _bad_value IS NOT NULL THEN 'bad_number' WHEN _bad_minutes THEN 'bad_minutes' END AS reject_reason",
+        "CASE WHEN _bad_value IS NOT NULL THEN _bad_value WHEN _bad_minutes THEN `min` END AS payload",
+        "'player_box' AS source",
+        "concat_ws(':', cast(game_id AS string), cast(player_id AS string)) AS record_key",
     )
 
 
@@ -221,7 +213,7 @@ def backfill_candidates(player_box_feed: DataFrame, team_games: DataFrame,
         pending = pending.join(loaded_games.select("game_id"), "game_id", "left_anti")
     lines = first_player_lines(player_box_feed.drop("season")).join(
         pending.withColumnRenamed("season", "stored_season"), "game_id")
-    return player_line_candidates(lines, season=F.col("stored_season"))
+    return player_line_candidates(lines, season="stored_season")
 
 
 def backfill_player_games(player_box_feed: DataFrame, team_games: DataFrame,
