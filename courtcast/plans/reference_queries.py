@@ -46,6 +46,7 @@ REFERENCE_SQL = {
     "scoring_features": sql.SCORING_FEATURES_SQL,
     "unmatched_odds_events": sql.UNMATCHED_ODDS_EVENTS_SQL,
     "feed_duplicate_report": sql.FEED_DUPLICATE_REPORT_SQL,
+    "forecast_calibration": sql.FORECAST_CALIBRATION_SQL,
 }
 
 # Loads and streams whose stored result equals another job's result.

@@ -666,3 +666,12 @@ FEED_DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join([
     _dup("player_box", "player_box_feed", "fetched_at", "game_id, player_id", False),
     _dup("odds", "odds_feed", "polled_at", "id", True),
 ])
+
+FORECAST_CALIBRATION_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
+{GAME_RESULTS_CTE},
+{_GRADED_CTE},
+b AS (SELECT CAST(floor(abs(home_plus_minus) / 5) AS INTEGER) AS margin_bucket,
+        CASE WHEN predicted_winner = actual_winner THEN 1 ELSE 0 END AS hit FROM graded)
+SELECT margin_bucket, margin_bucket * 5 AS margin_from, (margin_bucket + 1) * 5 AS margin_to, COUNT(*) AS graded,
+  SUM(hit) AS hits, {_rate('SUM(hit)', 'COUNT(*)')} AS hit_rate
+FROM b GROUP BY margin_bucket"""

@@ -290,3 +290,8 @@ def approx_team_points_quantiles(spark: SparkSession, data_dir: str, as_of=RUN_D
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     (lines,) = _feeds(spark, data_dir, "player_box_feed")
     return sketches.approx_distinct_players(lines)
+
+
+def forecast_calibration(spark: SparkSession, data_dir: str, as_of=RUN_DAY) -> DataFrame:
+    """Winner accuracy per 5-point bucket of the forecast margin, over all graded forecasts."""
+    return grading.forecast_calibration(_graded(spark, data_dir, as_of))
