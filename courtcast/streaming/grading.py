@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from courtcast.functions.grading import hit_label, winner
 from courtcast.plans.store import TEAM_GAMES_SCHEMA, TableStore
+from courtcast.streaming.game_load import stage_batch
 from courtcast.streaming.sources import feed_stream, run
 
 PAIR_SCHEMA = T.StructType([
@@ -61,7 +62,8 @@ class Grading:
             return spark.createDataFrame([], PAIR_SCHEMA)
         tops = tops.where(F.col("batch") < batch_id)
         last = tops.agg(F.max("batch").alias("batch"))
-        return tops.join(last, "batch").select(*PAIR_SCHEMA.fieldNames())
+        # Every attempt of a batch holds the same rows; keep one copy per game.
+        return tops.join(last, "batch").select(*PAIR_SCHEMA.fieldNames()).dropDuplicates(["game_id"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
@@ -70,15 +72,13 @@ class Grading:
         before = self.previous_top(batch_id)
         merged = before.unionByName(new_pairs).dropDuplicates(["game_id"])
         top = merged.orderBy(F.col("game_date").desc(), F.col("game_id").desc()).limit(self.limit)
-        path = f"{store.path('graded_top')}/batch={batch_id}"
-        top.write.mode("overwrite").parquet(path)
-        after = store.spark.read.parquet(path)
+        after = stage_batch(top, f"{store.path('graded_top')}/batch={batch_id}").select(*PAIR_SCHEMA.fieldNames())
         entered = after.select("game_id").join(before.select("game_id"), "game_id", "left_anti")
         left = before.select("game_id").join(after.select("game_id"), "game_id", "left_anti")
         changed = entered.unionByName(left)
         forecasts = self.predictions.join(changed, "game_id", "left_semi")
-        grade(forecasts, after).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{store.path('grade_updates')}/batch={batch_id}")
+        grade(forecasts, after).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
+            store.path("grade_updates"))
 
 
 def start_grading(spark: SparkSession, store_root: str, predictions: DataFrame, checkpoint: str,

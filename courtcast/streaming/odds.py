@@ -29,8 +29,9 @@ def start_latest_odds(spark: SparkSession, odds_dir: str, store_root: str, check
     rows = latest.select("event_id", "s.*")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{store.path('event_price_updates')}/batch={batch_id}")
+        # A replayed batch appends the same rows again; readers keep one per event.
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
+            store.path("event_price_updates"))
 
     writer = rows.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     return run(writer, available_now)

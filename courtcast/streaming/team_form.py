@@ -59,8 +59,9 @@ def start_team_form(spark: SparkSession, store_root: str, checkpoint: str, windo
         outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{store.path('team_form_updates')}/batch={batch_id}")
+        # A replayed batch appends the same rows again; readers keep one per code.
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
+            store.path("team_form_updates"))
 
     writer = form.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     return run(writer, available_now)

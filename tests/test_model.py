@@ -64,7 +64,7 @@ def test_holdout_error_beats_mean_baseline(rows, model):
 
 
 def test_saved_model_gives_identical_forecasts(rows, model):
-    path = pipeline.save(model, tempfile.mkdtemp(prefix="courtcast-model-"))
+    path = pipeline.save(model, f"{tempfile.mkdtemp(prefix='courtcast-model-')}/model")
     again = pipeline.load(path)
     a = {r.game_id: r.pred_home_points for r in pipeline.predict(model, rows).collect()}
     b = {r.game_id: r.pred_home_points for r in pipeline.predict(again, rows).collect()}
