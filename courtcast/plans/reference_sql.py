@@ -304,7 +304,8 @@ _LATEST = """latest AS (
 )"""
 
 CURRENT_GAME_STATUS_SQL = f"""WITH {_LATEST},
-counts AS (SELECT id, COUNT(*) AS snapshots, MIN(fetched_at) AS first_fetched, MAX(fetched_at) AS last_fetched
+counts AS (SELECT id, COUNT(*) AS snapshots, timezone('UTC', MIN(fetched_at)) AS first_fetched,
+             timezone('UTC', MAX(fetched_at)) AS last_fetched
            FROM game_feed GROUP BY id)
 SELECT l.id AS game_id, league, season, date_start AS start_text, status_long AS status,
   teams_home_id AS home_id, teams_home_name AS home_name, teams_home_code AS home_code,
@@ -317,7 +318,7 @@ SELECT l.id AS game_id, league, season, date_start AS start_text, status_long AS
 FROM latest l JOIN counts c ON l.id = c.id"""
 
 EASTERN_DAY_SLATE_SQL = f"""WITH {_LATEST}
-SELECT id AS game_id, TRY_CAST(date_start AS TIMESTAMPTZ) AS start_utc, teams_home_code AS home_code,
+SELECT id AS game_id, timezone('UTC', TRY_CAST(date_start AS TIMESTAMPTZ)) AS start_utc, teams_home_code AS home_code,
   teams_visitors_code AS visitor_code, teams_home_name AS home_name, teams_visitors_name AS visitor_name
 FROM latest WHERE status_long = 'Scheduled' AND {_ny_day('date_start')} = DATE '{RUN_DAY}'"""
 
@@ -335,19 +336,20 @@ DAY_BOUNDARY_MISMATCHES_SQL = f"""WITH first AS (
     FROM game_feed g WHERE date_start IS NOT NULL) t WHERE rn = 1
 )
 SELECT league, season, COUNT(*) AS games,
-  SUM(CASE WHEN TRY_CAST(substr(date_start, 1, 10) AS DATE) <> {_ny_day('date_start')} THEN 1 ELSE 0 END)
-    AS mismatched
+  CAST(SUM(CASE WHEN TRY_CAST(substr(date_start, 1, 10) AS DATE) <> {_ny_day('date_start')} THEN 1 ELSE 0 END)
+    AS BIGINT) AS mismatched
 FROM first GROUP BY league, season"""
 
 ODDS_COVERAGE_BY_DAY_SQL = """SELECT prediction_date, COUNT(*) AS forecasts,
-  SUM(CASE WHEN home_odds > 0 AND visitor_odds > 0 THEN 1 ELSE 0 END) AS both_prices,
-  SUM(CASE WHEN (home_odds > 0) <> (visitor_odds > 0) THEN 1 ELSE 0 END) AS one_price,
-  SUM(CASE WHEN home_odds <= 0 AND visitor_odds <= 0 THEN 1 ELSE 0 END) AS no_price
+  COUNT(*) FILTER (WHERE home_odds > 0 AND visitor_odds > 0) AS both_prices,
+  COUNT(*) FILTER (WHERE (home_odds > 0) <> (visitor_odds > 0)) AS one_price,
+  COUNT(*) FILTER (WHERE home_odds <= 0 AND visitor_odds <= 0) AS no_price
 FROM predictions GROUP BY prediction_date"""
 
 TEAM_RECENT_GAMES_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY team_code ORDER BY game_date DESC, game_id DESC) AS recency_rank
+  SELECT *, CAST(row_number() OVER (PARTITION BY team_code ORDER BY game_date DESC, game_id DESC) AS INTEGER)
+    AS recency_rank
   FROM team_games)
 SELECT team_code, recency_rank, game_id, game_date, points, fgm, fga FROM ranked WHERE recency_rank <= 5"""
 
@@ -380,14 +382,14 @@ sides AS (
   UNION ALL
   SELECT visitor_code, CASE WHEN predicted_winner = actual_winner THEN 1 ELSE 0 END FROM graded
 )
-SELECT team_code, COUNT(*) AS graded, SUM(hit) AS hits, {_rate('SUM(hit)', 'COUNT(*)')} AS hit_rate
+SELECT team_code, COUNT(*) AS graded, CAST(SUM(hit) AS BIGINT) AS hits, {_rate('SUM(hit)', 'COUNT(*)')} AS hit_rate
 FROM sides GROUP BY team_code"""
 
 UNDERDOG_PICK_SUMMARY_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
 {GAME_RESULTS_CTE},
 {_GRADED_CTE}
-SELECT league, COUNT(*) AS graded, SUM(underdog_pick) AS underdog_picks,
-  SUM(CASE WHEN underdog_pick = 1 AND predicted_winner = actual_winner THEN 1 ELSE 0 END) AS underdog_hits
+SELECT league, COUNT(*) AS graded, COUNT(*) FILTER (WHERE underdog_pick = 1) AS underdog_picks,
+  COUNT(*) FILTER (WHERE underdog_pick = 1 AND predicted_winner = actual_winner) AS underdog_hits
 FROM graded GROUP BY league"""
 
 MONEYLINE_PICK_RETURNS_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
@@ -398,7 +400,7 @@ bets AS (
     CASE WHEN home_plus_minus > 0 THEN home_odds ELSE visitor_odds END AS price
   FROM graded WHERE home_odds > 0 AND visitor_odds > 0 AND predicted_winner <> 'TIE'
 )
-SELECT prediction_date, COUNT(*) AS bets, SUM(CASE WHEN won THEN 1 ELSE 0 END) AS wins,
+SELECT prediction_date, COUNT(*) AS bets, CAST(SUM(CASE WHEN won THEN 1 ELSE 0 END) AS BIGINT) AS wins,
   SUM(CASE WHEN won THEN price - 1 ELSE -1 END) AS profit,
   SUM(CASE WHEN won THEN price - 1 ELSE -1 END) / COUNT(*) AS roi
 FROM bets GROUP BY prediction_date"""
@@ -493,7 +495,7 @@ priced AS (
   FROM chosen c
 ),
 moneyline AS (
-  SELECT id AS event_id, TRY_CAST(commence_time AS TIMESTAMPTZ) AS commence_utc,
+  SELECT id AS event_id, timezone('UTC', TRY_CAST(commence_time AS TIMESTAMPTZ)) AS commence_utc,
     CASE WHEN starts_with(home_team, 'Port Halden ') THEN 'PH ' || substr(home_team, 13) ELSE home_team END
       AS home_team,
     CASE WHEN starts_with(away_team, 'Port Halden ') THEN 'PH ' || substr(away_team, 13) ELSE away_team END
@@ -521,7 +523,7 @@ SELECT s.game_id, s.home_code, s.visitor_code, COALESCE(b.home_price, 0.0) AS ho
 FROM slate s LEFT JOIN best b ON s.home_name = b.home_team AND s.visitor_name = b.away_team"""
 
 ADVANCE_LOAD_CURSOR_SQL = f"""WITH c AS (SELECT MAX(cursor_date) AS cursor FROM load_cursor WHERE name = 'LastDateCheck')
-SELECT CAST(d AS DATE) AS load_day, DATE '{RUN_DAY}' - INTERVAL 1 DAY AS new_cursor
+SELECT CAST(d AS DATE) AS load_day, CAST(DATE '{RUN_DAY}' - INTERVAL 1 DAY AS DATE) AS new_cursor
 FROM c, generate_series(CAST(c.cursor AS TIMESTAMP), CAST(DATE '{RUN_DAY}' - INTERVAL 1 DAY AS TIMESTAMP),
                         INTERVAL 1 DAY) AS g(d)
 WHERE c.cursor < DATE '{RUN_DAY}'"""
@@ -538,7 +540,7 @@ LATE_FINAL_SNAPSHOTS_SQL = f"""WITH g AS (
     arg_max(status_long, fetched_at) AS last_status
   FROM game_feed GROUP BY id
 )
-SELECT id AS game_id, game_day, first_final, last_status FROM g
+SELECT id AS game_id, game_day, timezone('UTC', first_final) AS first_final, last_status FROM g
 WHERE game_day IS NOT NULL AND game_day < DATE '{RUN_DAY}'
   AND (first_final IS NULL OR CAST(timezone({NY}, first_final) AS DATE) > game_day + INTERVAL 1 DAY)"""
 
@@ -602,7 +604,8 @@ IGNORED_BOX_CORRECTIONS_SQL = """WITH d AS (
 f AS (SELECT * FROM (SELECT d.*, row_number() OVER (PARTITION BY game_id, team_code ORDER BY fetched_at) AS rn
       FROM d) t WHERE rn = 1),
 c AS (
-  SELECT l.game_id, l.team_code, f.fetched_at AS first_fetched, l.fetched_at AS later_fetched,
+  SELECT l.game_id, l.team_code, timezone('UTC', f.fetched_at) AS first_fetched,
+    timezone('UTC', l.fetched_at) AS later_fetched,
     concat_ws(',', """ + ", ".join(f"CASE WHEN l.{f} IS DISTINCT FROM f.{f} THEN '{f}' END" for f in
                                    ["plusMinus", "fgm", "fga", "fgp", "ftm", "fta", "ftp", "tpm", "tpa", "tpp",
                                     "offReb", "defReb", "totReb", "assists", "pFouls", "steals", "turnovers",
@@ -673,5 +676,5 @@ FORECAST_CALIBRATION_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
 b AS (SELECT CAST(floor(abs(home_plus_minus) / 5) AS INTEGER) AS margin_bucket,
         CASE WHEN predicted_winner = actual_winner THEN 1 ELSE 0 END AS hit FROM graded)
 SELECT margin_bucket, margin_bucket * 5 AS margin_from, (margin_bucket + 1) * 5 AS margin_to, COUNT(*) AS graded,
-  SUM(hit) AS hits, {_rate('SUM(hit)', 'COUNT(*)')} AS hit_rate
+  CAST(SUM(hit) AS BIGINT) AS hits, {_rate('SUM(hit)', 'COUNT(*)')} AS hit_rate
 FROM b GROUP BY margin_bucket"""
