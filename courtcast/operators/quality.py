@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.time import instant, new_york_day, utc_day, written_date
-from courtcast.operators.snapshots import earliest, latest
+from courtcast.operators.snapshots import earliest
 from courtcast.sources.schemas import STAT_FIELDS, STATISTICS_SCHEMA
 
 

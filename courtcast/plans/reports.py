@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtcast.operators import flatten, form, grading, matchups, odds, players, quality, sketches
 from courtcast.operators.snapshots import latest_snapshots
