@@ -153,6 +153,9 @@ def scoring_rows_dated(pairs: DataFrame, current: DataFrame) -> DataFrame:
                        F.dayofmonth(d).alias("day"), *FORM_FEATURES)
 
 
+# Fewest training rows a per-league or per-block forest is fitted on.
+MIN_TRAIN_ROWS = 2
+
 LEAGUE_FORECAST_COLUMNS = ["league", "game_id", "home_code", "visitor_code"] + TARGETS
 
 
@@ -181,7 +184,8 @@ def forecast_by_league(spark: SparkSession, team_games: DataFrame, game_feed: Da
 
     def one(league: str) -> DataFrame | None:
         rows = league_training_rows(team_games, league).cache()
-        if rows.where(~F.col("is_test")).limit(1).count() == 0:
+        # Forests need at least two training rows (one split on a 0/1 indicator).
+        if rows.where(~F.col("is_test")).limit(MIN_TRAIN_ROWS).count() < MIN_TRAIN_ROWS:
             return None
         model = pipeline.fit_score_model(rows, trees=trees, depth=depth)
         feats = scoring_rows(slate.where(F.col("league") == league), current, day).where(pipeline.seen_codes(model))
@@ -243,7 +247,7 @@ def walk_forward(team_games: DataFrame, first_day, last_day, refit_days: int = 7
         end = min(start + dt.timedelta(days=refit_days - 1), last)
         train = matchups.newest(history.where(F.col("game_date") < F.lit(start)), limit)
         rows = pipeline.with_split(training_rows(train)).cache()
-        if rows.where(~F.col("is_test")).limit(1).count() == 0:
+        if rows.where(~F.col("is_test")).limit(MIN_TRAIN_ROWS).count() < MIN_TRAIN_ROWS:
             return None
         model = pipeline.fit_score_model(rows, trees=trees, depth=depth)
         games = results.where(F.col("game_date").between(F.lit(start), F.lit(end)))
