@@ -47,6 +47,7 @@ REFERENCE_SQL = {
     "unmatched_odds_events": sql.UNMATCHED_ODDS_EVENTS_SQL,
     "feed_duplicate_report": sql.FEED_DUPLICATE_REPORT_SQL,
     "forecast_calibration": sql.FORECAST_CALIBRATION_SQL,
+    "latest_event_prices": sql.LATEST_EVENT_PRICES_SQL,
 }
 
 # Loads and streams whose stored result equals another job's result.
@@ -55,4 +56,5 @@ SAME_AS = {
     "stream_finished_games": "flatten_team_games",
     "stream_player_games": "backfill_player_games",
     "stream_team_form": "team_form",
+    "stream_latest_odds": "latest_event_prices",
 }

@@ -678,3 +678,31 @@ b AS (SELECT CAST(floor(abs(home_plus_minus) / 5) AS INTEGER) AS margin_bucket,
 SELECT margin_bucket, margin_bucket * 5 AS margin_from, (margin_bucket + 1) * 5 AS margin_to, COUNT(*) AS graded,
   CAST(SUM(hit) AS BIGINT) AS hits, {_rate('SUM(hit)', 'COUNT(*)')} AS hit_rate
 FROM b GROUP BY margin_bucket"""
+
+LATEST_EVENT_PRICES_SQL = """WITH ev AS (
+  SELECT * FROM (
+    SELECT o.*, row_number() OVER (PARTITION BY id ORDER BY polled_at DESC) AS rn FROM odds_feed o) t
+  WHERE rn = 1
+),
+books AS (
+  SELECT ev.id, ev.home_team, ev.away_team, ev.polled_at, b.idx, b.book FROM ev,
+    LATERAL (SELECT generate_subscripts(j, 1) AS idx, unnest(j) AS book
+             FROM (SELECT CAST(json_extract(bookmakers, '$[*]') AS JSON[]) AS j)) b
+),
+chosen AS (
+  SELECT * FROM (
+    SELECT books.*, row_number() OVER (PARTITION BY id ORDER BY idx) AS rn2 FROM books
+    WHERE json_extract_string(book, '$.title') = 'Harbor Line') t WHERE rn2 = 1
+),
+outcomes AS (
+  SELECT c.id, o.idx, o.outcome FROM chosen c,
+    LATERAL (SELECT generate_subscripts(j, 1) AS idx, unnest(j) AS outcome
+             FROM (SELECT CAST(json_extract(c.book, '$.markets[0].outcomes[*]') AS JSON[]) AS j)) o
+)
+SELECT c.id AS event_id, timezone('UTC', c.polled_at) AS last_poll,
+  """ + _ALIAS.format(c="c.home_team") + """ AS home_team, """ + _ALIAS.format(c="c.away_team") + """ AS away_team,
+  (SELECT CAST(json_extract(o.outcome, '$.price') AS DOUBLE) FROM outcomes o
+    WHERE o.id = c.id AND json_extract_string(o.outcome, '$.name') = c.home_team ORDER BY o.idx LIMIT 1) AS home_price,
+  (SELECT CAST(json_extract(o.outcome, '$.price') AS DOUBLE) FROM outcomes o
+    WHERE o.id = c.id AND json_extract_string(o.outcome, '$.name') = c.away_team ORDER BY o.idx LIMIT 1) AS away_price
+FROM chosen c"""
