@@ -49,6 +49,14 @@ TABLES = {
 }
 
 
+def anti_join(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose key is not in ``stored``; null key parts match null (a key
+    with a missing team code is still one key)."""
+    right = stored.select(*[F.col(k).alias(f"_s_{k}") for k in keys]).distinct()
+    cond = [rows[k].eqNullSafe(right[f"_s_{k}"]) for k in keys]
+    return rows.join(right, cond, "left_anti")
+
+
 class TableStore:
     """Parquet tables under one root folder (on storage all executors share)."""
 
@@ -75,7 +83,7 @@ class TableStore:
             # Partition columns join too: the key determines them, and matching on
             # them lets dynamic partition pruning skip stored partitions.
             on = partitions + [k for k in key if k not in partitions]
-            rows = rows.join(self.read(table).select(*on), on, "left_anti")
+            rows = anti_join(rows, self.read(table), on)
         writer = rows.write.mode("append")
         if partitions:
             writer = writer.partitionBy(*partitions)
