@@ -71,3 +71,32 @@ def test_latest_odds_stream(spark, sf001):
     got = odds_stream.current_prices(TableStore(spark, f"{root}/store"))
     want = latest_event_prices(feed, "Harbor Line")
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_stream_keeps_batch_rules_for_odd_rows(spark, sf001):
+    from tests.builders import box, frame, game
+    like_games, like_boxes = read_table(spark, sf001, "game_feed"), read_table(spark, sf001, "team_box_feed")
+    h, v = (1, "HOM", "Home Team"), (2, None, "Nameless Code")
+    # Made-up snapshots: game 1's first final has no start (it never qualifies);
+    # game 2's visitor box has no team code and is delivered twice.
+    early_games = [game(1, None, h, v, fetched="2025-01-02T06:00:00"),
+                   game(2, "2025-01-01T20:00:00Z", h, v, fetched="2025-01-02T06:00:00")]
+    late_games = [game(1, "2025-01-01T20:00:00Z", h, v, fetched="2025-01-03T06:00:00")]
+    boxes = [box(1, h), box(2, h), box(2, v)]
+    root = tempfile.mkdtemp(prefix="courtcast-odd-")
+    store = TableStore(spark, f"{root}/store")
+    spark.createDataFrame([], store.read("team_games").schema).write.parquet(store.path("team_games_log"))
+    chunks = [(frame(spark, like_games, early_games), frame(spark, like_boxes, boxes)),
+              (frame(spark, like_games, late_games), frame(spark, like_boxes, [box(2, v, fetched="2025-01-05T00:00:00")])),
+              (frame(spark, like_games, early_games), frame(spark, like_boxes, boxes))]
+    for g, b in chunks:
+        g.write.mode("append").parquet(f"{root}/land/games")
+        b.write.mode("append").parquet(f"{root}/land/boxes")
+        finish(game_load.start_game_load(spark, f"{root}/land/games", f"{root}/land/boxes", store.root,
+                                         f"{root}/ck", like_games.schema, like_boxes.schema, as_of="2026-01-10"))
+    all_games = frame(spark, like_games, early_games + late_games)
+    all_boxes = frame(spark, like_boxes, boxes + [box(2, v, fetched="2025-01-05T00:00:00")])
+    want = flatten.flatten_team_games(all_games, all_boxes, "2026-01-10")
+    got = store.read("team_games")
+    assert sorted((r.game_id, r.team_code or "") for r in got.collect()) == [(2, ""), (2, "HOM")]
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
