@@ -5,16 +5,29 @@ Every function takes ``(spark, data_dir)`` and reads ``<data_dir>/<table>.parque
 
 from __future__ import annotations
 
+import os
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.llm import quality, sketches
+from courtcast.llm import (mixing, packing, quality, secret_scan, simhash, sketches, token_files, tokens, toxicity,
+                           url_templates, warc)
+from courtcast.session import run_dir
+
+TOXIC_AT = 0.7
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer(name: str) -> str:
+    """A tokenizer of the folder that TOKENIZER_DIR names."""
+    return tokens.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of the documents that readers marked as good."""
     return _table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
@@ -30,3 +43,67 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge_quality(_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "log_ratio")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the held-out third."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_AT).cast("int").alias("predicted"))
+
+
+def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, written to seekable files and read back."""
+    return token_files.token_file_summary(_table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 4096."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page, judged by its address alone."""
+    return url_templates.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of the sources takes."""
+    mixed = mixing.mix_sources(_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from web archives that hold all pages."""
+    archives = warc.write_archives(_table(spark, data_dir, "pages"), run_dir(spark, "warc"))
+    page = F.substring_index(F.col("record_id"), ":", -1).cast("long")
+    return warc.read_archives(archives).select(
+        page.alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.substring_index("refers_to", ":", -1).cast("long").alias("refers_to"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    def triples(found: pd.Series) -> list[list[tuple]]:
+        return [[(s["kind"], s["start"], s["end"]) for s in spans] for spans in found]
+
+    @F.pandas_udf("base_sha256 string, spans string")
+    def digests(found: pd.Series) -> pd.DataFrame:
+        rows = triples(found)
+        return pd.DataFrame({"base_sha256": [secret_scan.pattern_sha256(r) for r in rows],
+                             "spans": [secret_scan.span_digest(r) for r in rows]})
+
+    def number(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = secret_scan.scan_texts(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = found.select("doc_id", "secrets", digests("secrets").alias("d"))
+    return found.select("doc_id", number("assign"), number("access"), number("hex"), "d.base_sha256", "d.spans")
