@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtcast.llm import quality, queries
+from courtcast.llm import mixing, packing, quality, queries, secret_scan, simhash
 from courtcast.session import run_dir
 
 
@@ -13,8 +14,37 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality.judge_quality(docs, queries.trusted_ids(spark, sf_dir)).where("kept").select(docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest id."""
+    groups = simhash.near_duplicate_groups(docs)
+    keep = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    kept = docs.join(keep, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return kept.dropDuplicates(["doc_id"])
+
+
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with secrets in their texts masked."""
+    masked = secret_scan.scan_texts(docs).withColumn("text", F.col("masked_text"))
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Each document as often as the mix of the sources takes it."""
+    mixed = mixing.mix_sources(docs).where("copies > 0")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The place of every document's tokens in the training sequences."""
+    return packing.pack_documents(docs, queries.tokenizer("word_bpe_49k.json"))
+
+
 STAGES = [
     ("quality rules", drop_low_quality),
+    ("simhash near-dedup", drop_near_duplicates),
+    ("secret scans", mask_secrets),
+    ("mixing sources to target weights", mix_sources),
+    ("best-fit packing", pack),
 ]
 
 
