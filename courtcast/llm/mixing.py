@@ -110,7 +110,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies:
     table = spark.createDataFrame(rows, plan_type + ", cut double")
     base = docs.drop("size", "source_size", "target", "copies")
     joined = base.join(F.broadcast(table), base[source].eqNullSafe(table["_s"]))
-    extra = F.when(F.col("fraction") > 0, (_rank(F.col(key), F.col("fraction"), seed) <= F.col("cut")).cast("int"))
+    fraction = table["fraction"]
+    extra = F.when(fraction > 0, (_rank(base[key], fraction, seed) <= table["cut"]).cast("int"))
     return joined.select(*[base[c] for c in base.columns],
-                         F.size(words(F.col(text))).cast("long").alias("size"), "source_size", "target",
-                         (F.col("whole") + F.coalesce(extra, F.lit(0))).alias("copies"))
+                         F.size(words(base[text])).cast("long").alias("size"), table["source_size"], table["target"],
+                         (table["whole"] + F.coalesce(extra, F.lit(0))).alias("copies"))
