@@ -18,7 +18,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each near-duplicate group: the one with the smallest id."""
     groups = simhash.near_duplicate_groups(docs)
     keep = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(keep, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = docs.join(keep, docs["doc_id"].eqNullSafe(keep["kept_id"]), "left_semi")
     return kept.dropDuplicates(["doc_id"])
 
 
