@@ -18,29 +18,26 @@ def as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Plain decimal text; casts alone would also take NaN, 1d and 1e3.
+_DECIMAL = "^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *$"
+
+
+def _cast_sql(text: str, kind: str) -> str:
+    if kind == "double":
+        return f"CASE WHEN {text} RLIKE '{_DECIMAL}' THEN try_cast({text} AS double) END"
+    return f"try_cast({text} AS {kind})"
+
+
 def parsed_sql(text: str, kind: str = "int") -> str:
     """SQL: the value of ``text`` as ``kind``; null becomes 0, invalid text null."""
-    return f"CASE WHEN {text} IS NULL THEN CAST(0 AS {kind}) ELSE try_cast({text} AS {kind}) END"
+    return f"CASE WHEN {text} IS NULL THEN CAST(0 AS {kind}) ELSE {_cast_sql(text, kind)} END"
 
 
 def invalid_sql(text: str, kind: str = "int") -> str:
     """SQL: true when ``text`` is present but does not parse as ``kind``."""
-    return f"({text} IS NOT NULL AND try_cast({text} AS {kind}) IS NULL)"
+    return f"({text} IS NOT NULL AND ({_cast_sql(text, kind)}) IS NULL)"
 
 
 def first_invalid_sql(values: list[tuple[str, str]]) -> str:
     """SQL: the first invalid text among ``(expression, kind)`` pairs, else null."""
     return "coalesce(" + ", ".join(f"CASE WHEN {invalid_sql(t, k)} THEN {t} END" for t, k in values) + ")"
-
-
-def parsed(c: str, kind: str = "int") -> Column:
-    """The value of SQL expression or column name ``c`` as ``kind`` (null -> 0)."""
-    return F.expr(parsed_sql(c, kind))
-
-
-def invalid(c: str, kind: str = "int") -> Column:
-    return F.expr(invalid_sql(c, kind))
-
-
-def first_invalid(values: list[tuple[str, str]]) -> Column:
-    return F.expr(first_invalid_sql(values))

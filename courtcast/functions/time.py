@@ -16,8 +16,10 @@ NEW_YORK = "America/New_York"
 
 
 def instant(text: Column | str) -> Column:
-    """ISO 8601 text to a timestamp, honouring its offset; null if unreadable."""
-    return as_col(text).try_cast("timestamp")
+    """ISO 8601 text to a timestamp, honouring its offset; null if unreadable
+    or without a date (a bare time would read as today)."""
+    text = as_col(text)
+    return F.when(text.rlike(r"^\s*\d{4}-"), text).try_cast("timestamp")
 
 
 def local_day(ts: Column | str, zone: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courtcast.functions.numbers import first_invalid_sql, invalid_sql, parsed_sql
 from courtcast.functions.time import written_date
-from courtcast.operators.snapshots import earliest, first_finished_snapshots
+from courtcast.operators.snapshots import earliest, first_finished_snapshots, first_per_key, with_start
 from courtcast.sources.schemas import STATISTICS_SCHEMA
 
 TEAM_GAME_COLUMNS = [
@@ -79,8 +79,9 @@ def finished_games(game_feed: DataFrame, as_of: dt.date | str | None, since: dt.
 
 
 def first_box_deliveries(team_box_feed: DataFrame) -> DataFrame:
-    """Earliest delivery per (game, team code); later re-deliveries are ignored."""
-    return earliest(team_box_feed, ["game_id", "team_code"])
+    """Earliest delivery per (game, team code); later re-deliveries are ignored.
+    Teams without a code share one key, so the smaller team id wins a tie."""
+    return first_per_key(team_box_feed, ["game_id", "team_code"], [F.col("fetched_at").asc(), F.col("team_id").asc()])
 
 
 def _game_sides(games: DataFrame) -> DataFrame:
@@ -160,6 +161,17 @@ def team_game_candidates(games: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def flatten_team_game_candidates(game_feed: DataFrame, team_box_feed: DataFrame,
                                  as_of: dt.date | str | None, since: dt.date | str | None = None) -> DataFrame:
+    """Candidates of the New York days [since, as_of). With ``since`` both feeds
+    are cut to the games that have a Finished snapshot in the range before any
+    delivery is ranked, so a daily load moves about a day's rows."""
+    if since is not None:
+        finished = with_start(game_feed.where(F.col("status_long") == "Finished").select("id", "date_start"))
+        wanted = finished.where(F.col("game_day") >= F.lit(since).cast("date"))
+        if as_of is not None:
+            wanted = wanted.where(F.col("game_day") < F.lit(as_of).cast("date"))
+        wanted = wanted.select("id").distinct()
+        game_feed = game_feed.join(wanted, "id", "left_semi")
+        team_box_feed = team_box_feed.join(wanted.withColumnRenamed("id", "game_id"), "game_id", "left_semi")
     return team_game_candidates(finished_games(game_feed, as_of, since), first_box_deliveries(team_box_feed))
 
 
@@ -211,8 +223,9 @@ def backfill_candidates(player_box_feed: DataFrame, team_games: DataFrame,
     pending = stored_games(team_games)
     if loaded_games is not None:
         pending = pending.join(loaded_games.select("game_id"), "game_id", "left_anti")
-    lines = first_player_lines(player_box_feed.drop("season")).join(
-        pending.withColumnRenamed("season", "stored_season"), "game_id")
+    # Cut the feed to pending games before ranking its deliveries.
+    wanted = player_box_feed.drop("season").join(pending.withColumnRenamed("season", "stored_season"), "game_id")
+    lines = first_player_lines(wanted)
     return player_line_candidates(lines, season="stored_season")
 
 

@@ -170,8 +170,9 @@ def team_form_as_of(team_games: DataFrame, days: DataFrame, first_day: dt.date |
     firsts = rows.where(F.col("_own")).groupBy("team_code", "_bucket").agg(F.min("game_date").alias("first_date"))
     firsts = firsts.select("team_code", "_bucket", F.lead("first_date").over(
         Window.partitionBy("team_code").orderBy("_bucket")).alias("next_bucket_date"))
-    rolled = rolled.join(firsts, ["team_code", "_bucket"]).select(
-        "team_code", "game_date", F.coalesce("lead_in_bucket", "next_bucket_date").alias("next_date"),
+    same = rolled["team_code"].eqNullSafe(firsts["team_code"]) & (rolled["_bucket"] == firsts["_bucket"])
+    rolled = rolled.join(firsts, same).select(
+        rolled["team_code"], "game_date", F.coalesce("lead_in_bucket", "next_bucket_date").alias("next_date"),
         *[F.col(c) for c in TEAM_FORM_COLUMNS[1:]])
     # Only a code's last game of a date starts a span; the next date ends it.
     rolled = rolled.where(F.col("next_date").isNull() | (F.col("next_date") > F.col("game_date")))

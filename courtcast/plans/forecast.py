@@ -11,6 +11,7 @@ from courtcast.model import pipeline
 from courtcast.model.features import TARGETS, scoring_rows, training_rows, unscorable_games
 from courtcast.operators import flatten, form, matchups, odds
 from courtcast.plans.defaults import BOOK, FORM_WINDOW, ODDS_POLL_CUTOFF, RUN_DAY, SEASON, TRAIN_LIMIT
+from courtcast.plans.store import TableStore
 from courtcast.session import run_dir, use_utc
 from courtcast.sources import read_table
 
@@ -101,9 +102,7 @@ def slate_forecasts(model: PipelineModel, team_games: DataFrame, game_feed: Data
     current = form.team_form(team_games, FORM_WINDOW)
     features = scoring_rows(slate, current, day)
     scorable = features.where(pipeline.seen_codes(model))
-    unseen = features.where(~pipeline.seen_codes(model)).select(
-        F.lit("slate").alias("source"), F.col("game_id").cast("string").alias("record_key"),
-        F.lit("unseen_code").alias("reject_reason"), F.concat_ws(":", "home_code", "visitor_code").alias("payload"))
+    unseen = unseen_code_rejects(model, features)
     prices = odds.slate_with_odds(slate, odds.moneyline_odds(odds_feed, day, book, poll_cutoff))
     scored = pipeline.predict(model, scorable).join(prices.select("game_id", "home_odds", "visitor_odds"),
                                                     "game_id", "left")
@@ -115,25 +114,27 @@ def slate_forecasts(model: PipelineModel, team_games: DataFrame, game_feed: Data
     return out, unscorable_games(slate, current).unionByName(unseen)
 
 
+def unseen_code_rejects(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Reject rows for games with a team code that the model never saw."""
+    return features.where(~pipeline.seen_codes(model)).select(
+        F.lit("slate").alias("source"), F.col("game_id").cast("string").alias("record_key"),
+        F.lit("unseen_code").alias("reject_reason"), F.concat_ws(":", "home_code", "visitor_code").alias("payload"))
+
+
 def encoded_scoring_features(spark: SparkSession, data_dir: str, day=RUN_DAY) -> DataFrame:
-    """The day's scoring rows in the training encoding; unseen codes are left out."""
+    """The day's scoring rows in the training encoding. Games without form or
+    with codes that training never saw go to the rejects of a new store."""
     tg = _team_games(spark, data_dir, day)
     rows = training_rows(matchups.matchup_training_set(tg, SEASON, TRAIN_LIMIT, FORM_WINDOW)).cache()
     encoder = pipeline.fit_encoder(rows)
     slate = odds.eastern_day_slate(read_table(spark, data_dir, "game_feed"), day)
-    features = scoring_rows(slate, form.team_form(tg, FORM_WINDOW), day)
+    current = form.team_form(tg, FORM_WINDOW)
+    features = scoring_rows(slate, current, day)
+    refused = unscorable_games(slate, current).unionByName(unseen_code_rejects(encoder, features))
+    TableStore(spark, run_dir(spark, "stores")).append_new("rejects", refused)
     return pipeline.feature_rows(encoder, features.where(pipeline.seen_codes(encoder)))
 
 
-def predict_slate(spark: SparkSession, data_dir: str, day=RUN_DAY, model_dir: str | None = None) -> DataFrame:
-    """Forecast the day's scorable slate (fitting the model unless a saved one is given)."""
-    tg = _team_games(spark, data_dir, day)
-    model = pipeline.load(model_dir) if model_dir else fit(split_training_rows(tg))
-    out, _ = slate_forecasts(model, tg, read_table(spark, data_dir, "game_feed"),
-                             read_table(spark, data_dir, "odds_feed"), day)
-    return out
-
-
 def predict_pairings(model: PipelineModel, team_games: DataFrame, pairings: DataFrame) -> DataFrame:
     """What-if forecasts for (home_code, visitor_code, game_date) rows; nothing is stored."""
     current = form.team_form(team_games, FORM_WINDOW)
@@ -156,8 +157,6 @@ def scoring_rows_dated(pairs: DataFrame, current: DataFrame) -> DataFrame:
 # Fewest training rows a per-league or per-block forest is fitted on.
 MIN_TRAIN_ROWS = 2
 
-LEAGUE_FORECAST_COLUMNS = ["league", "game_id", "home_code", "visitor_code"] + TARGETS
-
 
 def league_training_rows(team_games: DataFrame, league: str, season=SEASON, limit=TRAIN_LIMIT) -> DataFrame:
     """One league's training set: its newest ``limit`` paired games of ``season``."""
@@ -197,11 +196,15 @@ def forecast_by_league(spark: SparkSession, team_games: DataFrame, game_feed: Da
         parts = [p for p in pool.map(one, leagues) if p is not None]
     if not parts:
         return spark.createDataFrame([], "league string, game_id long, home_code string, visitor_code string, "
-                                         + ", ".join(f"{t} double" for t in TARGETS))
+                                         + ", ".join(f"{t} double" for t in TARGETS) + ", skip_reason string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    # Every game of the slate appears; those without a usable model or form say so.
+    games = slate.select("league", "game_id", "home_code", "visitor_code")
+    out = games.join(out.select("game_id", *TARGETS, F.lit(True).alias("scored")), "game_id", "left")
+    return out.select("league", "game_id", "home_code", "visitor_code", *TARGETS,
+                      F.when(F.col("scored").isNull(), F.lit("no_model_or_form")).alias("skip_reason"))
 
 
 def forecast_by_league_models(spark: SparkSession, data_dir: str, day=RUN_DAY) -> DataFrame:
@@ -210,10 +213,6 @@ def forecast_by_league_models(spark: SparkSession, data_dir: str, day=RUN_DAY) -
     return forecast_by_league(spark, tg, read_table(spark, data_dir, "game_feed"), day)
 
 
-BACKTEST_COLUMNS = ["game_id", "game_date", "model_day", "home_code", "visitor_code"] + TARGETS + [
-    "actual_home_points", "actual_visitor_points", "predicted_winner", "actual_winner", "correct_winner"]
-
-
 def walk_forward(team_games: DataFrame, first_day, last_day, refit_days: int = 7, season=SEASON,
                  limit=TRAIN_LIMIT, trees: int = TREES, depth: int = DEPTH, parallel_blocks: int = 3) -> DataFrame:
     """Replay [first_day, last_day]: every ``refit_days`` days refit the score model on
@@ -241,7 +240,8 @@ def walk_forward(team_games: DataFrame, first_day, last_day, refit_days: int = 7
     days = results.select(F.col("game_date").alias("day")).distinct()
     as_of = form.team_form_as_of(team_games, days, first, last, FORM_WINDOW).withColumnRenamed(
         "as_of_day", "game_date").cache()
-    history = matchups.full_matchup_history(team_games, FORM_WINDOW).cache()
+    # The same form as at scoring: earlier games only, ratios from 0 to 100.
+    history = matchups.point_in_time_matchup_set(team_games, None, None, FORM_WINDOW).cache()
 
     def block(start: dt.date) -> DataFrame | None:
         end = min(start + dt.timedelta(days=refit_days - 1), last)
@@ -279,11 +279,13 @@ def _grade_backtest(forecasts: DataFrame, results: DataFrame) -> DataFrame:
     r = results.select("game_id", "game_date", "home_code", "visitor_code",
                        F.col("home_points").alias("actual_home_points"),
                        F.col("visitor_points").alias("actual_visitor_points"), F.col("winner").alias("actual_winner"))
-    j = forecasts.join(r, "game_id")
+    j = r.join(forecasts, "game_id", "left")
     predicted = winner(F.col("home_plus_minus"), F.col("home_code"), F.col("visitor_code"))
     return j.select("game_id", "game_date", "model_day", "home_code", "visitor_code", *TARGETS,
                     "actual_home_points", "actual_visitor_points", predicted.alias("predicted_winner"),
-                    "actual_winner", hit_label(predicted, F.col("actual_winner")).alias("correct_winner"))
+                    "actual_winner", F.when(
+                        F.col("model_day").isNotNull(), hit_label(predicted, F.col("actual_winner"))).alias("correct_winner"),
+                    F.when(F.col("model_day").isNull(), F.lit("no_model_or_form")).alias("skip_reason"))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, first_day="2025-10-01", last_day="2026-01-09",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from courtcast.operators import flatten, matchups
 from courtcast.operators.snapshots import first_per_key
 from courtcast.plans.defaults import FORM_WINDOW, RUN_DAY
-from courtcast.plans.store import PREDICTION_COLUMNS, TableStore
+from courtcast.plans.store import PREDICTION_COLUMNS, TableStore, anti_join
 from courtcast.session import run_dir, use_utc
 from courtcast.sources import read_table
 
@@ -63,7 +63,11 @@ def load_finished_games(store: TableStore, game_feed: DataFrame, team_box_feed:
     candidates = flatten.flatten_team_game_candidates(game_feed, team_box_feed, as_of, start)
     candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.append_new("team_games", flatten.accepted(candidates, flatten.TEAM_GAME_COLUMNS))
+        rows = flatten.accepted(candidates, flatten.TEAM_GAME_COLUMNS)
+        # The log tells the player, form and grading streams about new games.
+        fresh = anti_join(rows, store.read("team_games"), ["season", "game_id", "team_code"])
+        fresh.write.mode("append").parquet(store.path("team_games_log"))
+        store.append_new("team_games", rows)
         store.append_new("rejects", flatten.rejected(candidates))
     finally:
         candidates.unpersist()

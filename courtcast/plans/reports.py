@@ -9,7 +9,7 @@ from courtcast.operators.snapshots import latest_snapshots
 from courtcast.plans.defaults import (BOOK, FOCUS_LEAGUE, FORECAST_FIRST_DAY, FORM_WINDOW, LONG_GAMES,
                                       ODDS_POLL_CUTOFF, RUN_DAY, SCORECARD_GAMES, SEASON, SHORT_GAMES,
                                       TRAIN_LIMIT, TREND_MONTHS)
-from courtcast.session import use_utc
+from courtcast.session import run_dir, use_utc
 from courtcast.sources import read_table
 
 
@@ -126,10 +126,14 @@ def eastern_day_slate(spark: SparkSession, data_dir: str, day=RUN_DAY) -> DataFr
 
 
 def scoring_features(spark: SparkSession, data_dir: str, day=RUN_DAY) -> DataFrame:
-    from courtcast.model.features import scoring_rows
+    """Feature rows of the day's games; games without form go to the rejects of a new store."""
+    from courtcast.model.features import scoring_rows, unscorable_games
+    from courtcast.plans.store import TableStore
     games, boxes = _feeds(spark, data_dir, "game_feed", "team_box_feed")
     tf = form.team_form(flatten.flatten_team_games(games, boxes, day), FORM_WINDOW)
-    return scoring_rows(odds.eastern_day_slate(games, day), tf, day)
+    slate = odds.eastern_day_slate(games, day)
+    TableStore(spark, run_dir(spark, "stores")).append_new("rejects", unscorable_games(slate, tf))
+    return scoring_rows(slate, tf, day)
 
 
 def moneyline_odds(spark: SparkSession, data_dir: str, day=RUN_DAY, book=BOOK,

@@ -67,11 +67,14 @@ class TableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, folder: str | None = None) -> DataFrame:
+        """The table's rows; none if it was never written. Other faults are raised."""
         schema, _, _ = TABLES[table]
         try:
-            df = self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
+            df = self.spark.read.schema(schema).parquet(self.path(folder or table))
+        except AnalysisException as fault:
+            if fault.getCondition() != "PATH_NOT_FOUND":
+                raise
             df = self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
 
@@ -97,6 +100,17 @@ class TableStore:
             writer = writer.partitionBy(*partitions)
         writer.parquet(self.path(table))
 
+    def stored_team_games(self, games: DataFrame) -> DataFrame:
+        """Team rows of ``games`` (game_id) in the table or its log, one per key.
+
+        A load writes the log first, so readers that the log sets off see its
+        rows even while the table is still being written.
+        """
+        wanted = games.select("game_id").distinct()
+        rows = self.read("team_games")
+        log = self.read("team_games", folder="team_games_log")
+        return rows.unionByName(log).join(wanted, "game_id", "left_semi").dropDuplicates(["game_id", "team_code"])
+
     def cursor(self, name: str) -> dt.date | None:
         """The newest date recorded for cursor ``name`` (a single value)."""
         row = self.read("load_cursor").where(F.col("name") == name).agg(F.max("cursor_date")).first()

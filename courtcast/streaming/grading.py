@@ -68,7 +68,7 @@ class Grading:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
         touched = batch.select("game_id").distinct()
-        new_pairs = pairs_of(store.read("team_games").join(touched, "game_id", "left_semi"), self.season)
+        new_pairs = pairs_of(store.stored_team_games(touched), self.season)
         before = self.previous_top(batch_id)
         merged = before.unionByName(new_pairs).dropDuplicates(["game_id"])
         top = merged.orderBy(F.col("game_date").desc(), F.col("game_id").desc()).limit(self.limit)
