@@ -195,8 +195,8 @@ def forecast_by_league(spark: SparkSession, team_games: DataFrame, game_feed: Da
     with ThreadPoolExecutor(max_workers=parallel_leagues) as pool:
         parts = [p for p in pool.map(one, leagues) if p is not None]
     if not parts:
-        return spark.createDataFrame([], "league string, game_id long, home_code string, visitor_code string, "
-                                         + ", ".join(f"{t} double" for t in TARGETS) + ", skip_reason string")
+        parts = [spark.createDataFrame([], "league string, game_id long, home_code string, visitor_code string, "
+                                           + ", ".join(f"{t} double" for t in TARGETS))]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
