@@ -15,7 +15,7 @@ from array import array
 from tokenizers import Tokenizer
 
 # White space as the tokenizers' split patterns see it.
-_S = r"\t-\r \x85\xa0  -     　"
+_S = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the one space before it, cut off before a full stop or comma; then runs of white space.
 PIECES = re.compile(rf" ?[^\W_]+(?=[.,])| ?[^{_S}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
 MAX_PIECES = 400_000
