@@ -84,7 +84,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back from web archives that hold all pages."""
     archives = warc.write_archives(_table(spark, data_dir, "pages"), run_dir(spark, "warc"))
-    page = F.substring_index(F.col("record_id"), ":", -1).cast("long")
+    page = F.substring_index("target_uri", ":", -1).try_cast("long")
     return warc.read_archives(archives).select(
         page.alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.substring_index("refers_to", ":", -1).cast("long").alias("refers_to"))

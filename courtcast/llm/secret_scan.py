@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,6 +44,7 @@ _NEXT_KEY = {pair: step for row in KEYBOARD_ROWS for a, b in zip(row, row[1:], s
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?"
                    r"|(?:0?[1-9]|[12]\d|3[01])[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 _REPEAT = re.compile(r"(.{1,8}?)\1+", re.S)
+REPEAT_STARTS = 64
 
 
 def _character_bits(c: str) -> float:
@@ -52,12 +54,12 @@ def _character_bits(c: str) -> float:
 def guess_bits(value: str) -> float:
     """log2 of the guesses that the cheapest segmentation of ``value`` takes.
 
-    Runs in time proportional to the length: every pattern is bounded or
-    followed only as far as it goes. The empty text costs nothing.
+    Runs in time proportional to the length: every pattern is bounded, or
+    followed only from near its start. The empty text costs nothing.
     """
     n, lower = len(value), value.lower()
     best = [0.0] + [math.inf] * n
-    walk_end = 0
+    walk_end = repeat_near = repeat_end = 0
     for i in range(n):
         here = best[i]
         spans = [(i + 1, _character_bits(value[i]))]
@@ -67,7 +69,10 @@ def guess_bits(value: str) -> float:
                 spans.append((j, math.log2(rank) + (value[i:j] != lower[i:j])))
         if date := _DATE.match(value, i):
             spans.append((date.end(), math.log2(365 * 120)))
-        if repeat := _REPEAT.match(value, i):
+        # A long repeat is followed from its first positions only, not from each one inside it.
+        if (i < repeat_near or i >= repeat_end) and (repeat := _REPEAT.match(value, i)):
+            if i >= repeat_end:
+                repeat_near, repeat_end = i + REPEAT_STARTS, repeat.end()
             unit = repeat[1]
             spans.append((repeat.end(), sum(map(_character_bits, unit)) + math.log2(len(repeat[0]) // len(unit))))
         if i >= walk_end - 1 and i + 1 < n and (step := _NEXT_KEY.get((lower[i], lower[i + 1]))):
@@ -89,11 +94,19 @@ def find_secrets(text: str | None, min_bits: float = MIN_BITS) -> list[tuple[str
     found = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found += [("access", m.start(), m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= MIN_ACCESS]
     found += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
-    patterns = list(found)
+    # The matches as disjoint runs, so that an overlap is found by binary search.
+    starts, ends = [], []
+    for _, a, b in sorted(found, key=lambda s: s[1]):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
-        plain = m[1].rstrip(".,;:!?)").isalpha()
-        if not plain and guess_bits(m[1]) >= min_bits and not any(a < end and start < b for _, a, b in patterns):
+        before = bisect_right(starts, end - 1) - 1
+        taken = before >= 0 and ends[before] > start
+        if not taken and not m[1].rstrip(".,;:!?)").isalpha() and guess_bits(m[1]) >= min_bits:
             found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

@@ -1,7 +1,8 @@
 """Write and read web archives with segmented records.
 
 Long records are split into segments: a first record and continuation records
-that name it. Reading groups continuations by the record they belong to, orders
+that name it. Every record has an identifier of its own; pages are known by
+their target address, which may repeat. Reading groups continuations by the record they belong to, orders
 them by segment number, checks the total length and then decodes the chunked
 transfer framing of the HTTP response inside. Pages with equal payloads are
 stored once; the others are revisit records that refer to it.
@@ -26,9 +27,9 @@ SEGMENT_BYTES = 32 * 1024
 CHUNK_BYTES = 8 * 1024
 # Copies of one payload are spread over so many join keys.
 SALTS = 32
-RECORD = ("record_id string, record_type string, refers_to string, payload_digest string, origin_id string, "
+RECORD = ("record_id string, target_uri string, record_type string, refers_to string, payload_digest string, origin_id string, "
           "segment int, total_length long, block binary")
-DOCUMENT = ("record_id string, record_type string, refers_to string, payload_digest string, complete boolean, "
+DOCUMENT = ("record_id string, target_uri string, record_type string, refers_to string, payload_digest string, complete boolean, "
             "payload_bytes long, payload binary")
 
 
@@ -68,32 +69,34 @@ def http_payload(block: bytes) -> tuple[bytes | None, int]:
         at = start + size + 2
 
 
-def _record(kind: str, record_id: str, block: bytes, **fields: str | int | None) -> bytes:
-    named = {"WARC-Type": kind, "WARC-Record-ID": f"<{record_id}>"} | {
+def _record(kind: str, record_id: str, uri: str, block: bytes, **fields: str | int | None) -> bytes:
+    named = {"WARC-Type": kind, "WARC-Record-ID": f"<{record_id}>", "WARC-Target-URI": uri} | {
         f"WARC-{k.replace('_', '-')}": v for k, v in fields.items() if v is not None} | {"Content-Length": len(block)}
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in named.items()) + "\r\n"
     return head.encode() + block + b"\r\n\r\n"
 
 
-def page_records(record_id: str, payload: bytes, refers_to: str | None,
+def page_records(uri: str, payload: bytes, refers_to: str | None,
                  segment_bytes: int = SEGMENT_BYTES) -> Iterator[bytes]:
-    """The archive records of one page, in order."""
+    """The archive records of one page, in order. ``refers_to`` is the address
+    of the page that holds the payload, if another one does."""
+    record_id = uuid.uuid4().urn
     digest = f"sha1:{payload_digest(payload)}"
     if refers_to:
         head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-        yield _record("revisit", record_id, head, Refers_To=f"<{refers_to}>", Payload_Digest=digest)
+        yield _record("revisit", record_id, uri, head, Refers_To_Target_URI=refers_to, Payload_Digest=digest)
         return
     block = http_response(payload)
     if len(block) <= segment_bytes:
-        yield _record("response", record_id, block, Payload_Digest=digest)
+        yield _record("response", record_id, uri, block, Payload_Digest=digest)
         return
     for number, at in enumerate(range(0, len(block), segment_bytes), 1):
         part = block[at:at + segment_bytes]
         if number == 1:
-            yield _record("response", record_id, part, Payload_Digest=digest, Segment_Number=1)
+            yield _record("response", record_id, uri, part, Payload_Digest=digest, Segment_Number=1)
         else:
             last = at + segment_bytes >= len(block)
-            yield _record("continuation", f"{record_id}:{number}", part, Segment_Origin_ID=f"<{record_id}>",
+            yield _record("continuation", uuid.uuid4().urn, uri, part, Segment_Origin_ID=f"<{record_id}>",
                           Segment_Number=number, Segment_Total_Length=len(block) if last else None)
 
 
@@ -107,10 +110,10 @@ def read_records(source: io.BufferedIOBase) -> Iterator[dict]:
             name, _, value = line.decode().partition(":")
             fields[name.lower()] = value.strip()
         link = {k: fields[k].strip("<>") if k in fields else None
-                for k in ("warc-record-id", "warc-refers-to", "warc-segment-origin-id")}
+                for k in ("warc-record-id", "warc-segment-origin-id")}
         number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
-        yield {"record_id": link["warc-record-id"], "record_type": fields.get("warc-type"),
-               "refers_to": link["warc-refers-to"],
+        yield {"record_id": link["warc-record-id"], "target_uri": fields.get("warc-target-uri"),
+               "record_type": fields.get("warc-type"), "refers_to": fields.get("warc-refers-to-target-uri"),
                "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
                "origin_id": link["warc-segment-origin-id"] or (link["warc-record-id"] if number else None),
                "segment": number and int(number), "total_length": total and int(total),
@@ -122,8 +125,9 @@ def write_archives(pages: DataFrame, folder: str, min_shared_bytes: int = 0, key
     """Write all pages to compressed archives; returns their paths.
 
     Of pages with equal payloads of at least ``min_shared_bytes`` the one with
-    the largest key holds the payload. Null html is an empty payload; rows with
-    equal keys and payloads are all stored in full. Only archives of task
+    the largest key holds the payload. Null html is an empty payload, a null key
+    has no number in its address; rows with equal keys and payloads are all
+    stored in full. Only archives of task
     attempts that succeeded are returned.
     """
     rows = pages.select(F.col(key).alias("k"), F.encode(F.coalesce(html, F.lit("")), "UTF-8").alias("payload"))
@@ -144,7 +148,7 @@ def write_archives(pages: DataFrame, folder: str, min_shared_bytes: int = 0, key
                     part = batch.slice(i, 256)
                     for k, payload, holder in zip(*(c.to_pylist() for c in part.columns), strict=True):
                         to = None if holder is None else f"urn:page:{holder}"
-                        for record in page_records(f"urn:page:{k}", payload, to):
+                        for record in page_records(f"urn:page:{'' if k is None else k}", payload, to):
                             sink.write(gzip.compress(record, 5, mtime=0))
                         count += 1
         yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "pages": [count]})
@@ -171,11 +175,11 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    schema = pa.schema([(n, pa.string()) for n in ("record_id", "record_type", "refers_to", "payload_digest", "origin_id")]
+    schema = pa.schema([(n, pa.string()) for n in ("record_id", "target_uri", "record_type", "refers_to", "payload_digest", "origin_id")]
                        + [("segment", pa.int32()), ("total_length", pa.int64()), ("block", pa.binary())])
     records = archives.select("path").repartition(max(archives.count(), 1)).mapInArrow(scan, RECORD)
     records = stored(records, "records")
-    names = ["record_id", "record_type", "refers_to", "payload_digest"]
+    names = ["record_id", "target_uri", "record_type", "refers_to", "payload_digest"]
     single = records.where("segment is null").select(*names, F.lit(True).alias("complete"), F.array("block").alias("blocks"))
     # A group is one record's segments, so it is no larger than that record.
     parts = (records.where("segment is not null").groupBy("origin_id")
@@ -189,9 +193,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
             for i in range(0, batch.num_rows, 256):
                 part = batch.slice(i, 256)
                 found = [http_payload(b"".join(b)) if ok else (None, 0)
-                         for ok, b in zip(part.column(4).to_pylist(), part.column(5).to_pylist(), strict=True)]
+                         for ok, b in zip(part.column(5).to_pylist(), part.column(6).to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:4], pa.array([p is not None for p, _ in found]), pa.array([n for _, n in found], pa.int64()),
+                    [*part.columns[:5], pa.array([p is not None for p, _ in found]), pa.array([n for _, n in found], pa.int64()),
                      pa.array([p for p, _ in found], pa.binary())], fields)
 
     fields = [f.split()[0] for f in DOCUMENT.split(", ")]
