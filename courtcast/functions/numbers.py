@@ -28,8 +28,11 @@ def _cast_sql(text: str, kind: str) -> str:
     return f"try_cast({text} AS {kind})"
 
 
-def parsed_sql(text: str, kind: str = "int") -> str:
-    """SQL: the value of ``text`` as ``kind``; null becomes 0, invalid text null."""
+def parsed_sql(text: str, kind: str = "int", null_as_zero: bool = True) -> str:
+    """SQL: the value of ``text`` as ``kind``; invalid text is null, and null
+    becomes 0 or, without ``null_as_zero``, stays unknown."""
+    if not null_as_zero:
+        return _cast_sql(text, kind)
     return f"CASE WHEN {text} IS NULL THEN CAST(0 AS {kind}) ELSE {_cast_sql(text, kind)} END"
 
 

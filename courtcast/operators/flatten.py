@@ -185,8 +185,10 @@ def first_player_lines(player_box_feed: DataFrame) -> DataFrame:
     return earliest(player_box_feed, ["game_id", "player_id"])
 
 
-def player_line_candidates(lines: DataFrame, season: str | None = None) -> DataFrame:
-    """Validate chosen player lines. ``season`` names a column overriding the envelope season."""
+def player_line_candidates(lines: DataFrame, season: str | None = None, null_as_zero: bool = True,
+                           keep: tuple[str, ...] = ()) -> DataFrame:
+    """Validate chosen player lines. ``season`` names a column overriding the
+    envelope season, ``keep`` further feed columns to carry along."""
     numbers = [(f"`{field}`", kind) for _, field, kind in PLAYER_STATS]
     bad_value = first_invalid_sql(numbers)
     bad_minutes = invalid_sql("`min`", "int")
@@ -195,8 +197,10 @@ def player_line_candidates(lines: DataFrame, season: str | None = None) -> DataF
     return checked.selectExpr(
         "player_id", "game_id", f"{season or 'season'} AS season",
         "player_firstname AS first_name", "player_lastname AS last_name", "team_name", "team_code",
-        f"{parsed_sql('`min`')} AS minutes",
-        *[f"{parsed_sql(text, kind)} AS {name}" for (text, kind), (name, _, _) in zip(numbers, PLAYER_STATS)],
+        f"{parsed_sql('`min`', 'int', null_as_zero)} AS minutes",
+        *[f"{parsed_sql(text, kind, null_as_zero)} AS {name}"
+          for (text, kind), (name, _, _) in zip(numbers, PLAYER_STATS)],
+        *keep,
         "CASE WHEN _bad_value IS NOT NULL THEN 'bad_number' WHEN _bad_minutes THEN 'bad_minutes' END AS reject_reason",
         "CASE WHEN _bad_value IS NOT NULL THEN _bad_value WHEN _bad_minutes THEN `min` END AS payload",
         "'player_box' AS source",

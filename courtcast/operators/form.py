@@ -116,7 +116,8 @@ def recent_games(team_games: DataFrame, last_n: int = 5) -> DataFrame:
     return team_games.withColumn("recency_rank", F.row_number().over(w)).where(F.col("recency_rank") <= last_n)
 
 
-def _form_aggregates() -> list:
+def form_aggregates() -> list:
+    """A group of games as form: plain means, and shooting percentages to 2 places."""
     aggs = [F.avg("points").cast("double").alias("avg_points")]
     for c in FORM_COLUMNS:
         if c in RATIOS:
@@ -133,7 +134,7 @@ def team_form(team_games: DataFrame, last_n: int = 5) -> DataFrame:
     Means are unrounded; shooting percentages are 100 * sum(made) / sum(attempted)
     rounded exactly to 2 places (0 to 100 scale, as used for scoring).
     """
-    return recent_games(team_games, last_n).groupBy("team_code").agg(*_form_aggregates()).select(*TEAM_FORM_COLUMNS)
+    return recent_games(team_games, last_n).groupBy("team_code").agg(*form_aggregates()).select(*TEAM_FORM_COLUMNS)
 
 
 def team_recent_games(team_games: DataFrame, last_n: int = 5) -> DataFrame:

@@ -110,3 +110,28 @@ def latest_event_prices(odds_feed: DataFrame, book: str) -> DataFrame:
         align_name(F.col("home_team")).alias("home_team"), align_name(F.col("away_team")).alias("away_team"),
         "home_price", "away_price",
     )
+
+
+def closing_price_value(predictions: DataFrame, game_feed: DataFrame, odds_feed: DataFrame, book: str) -> DataFrame:
+    """Each forecast's stored price of its pick against the book's last price before the game.
+
+    Polls after the start are ignored. The closing row per day and pairing is
+    chosen by an aggregation, so a pairing's many polls shrink before they move.
+    """
+    home = F.col("home_plus_minus") > 0
+    picks = predictions.where("home_odds > 0 and visitor_odds > 0 and home_plus_minus <> 0").select(
+        "game_id", "prediction_date", F.when(home, F.col("home_code")).otherwise(F.col("visitor_code")).alias("pick_code"),
+        F.when(home, F.col("home_odds")).otherwise(F.col("visitor_odds")).alias("stored_price"), home.alias("home_pick"))
+    games = latest_snapshots(game_feed).select(
+        F.col("id").alias("game_id"), F.col("game_day").alias("day"), F.col("teams_home_name").alias("home_name"),
+        F.col("teams_visitors_name").alias("visitor_name"))
+    start = instant("commence_time")
+    priced = book_prices(odds_feed.where(F.col("polled_at") < start), book).where("has_book")
+    closing = priced.groupBy(
+        new_york_day(start).alias("day"), align_name(F.col("home_team")).alias("home_name"),
+        align_name(F.col("away_team")).alias("visitor_name")).agg(
+        F.min_by(F.struct("home_price", "away_price"), F.struct(-F.unix_micros("polled_at"), F.col("id"))).alias("p"))
+    rows = picks.join(games, "game_id", "left").join(closing, ["day", "home_name", "visitor_name"], "left")
+    price = F.when(F.col("home_pick"), F.col("p.home_price")).otherwise(F.col("p.away_price"))
+    return rows.select("game_id", "prediction_date", "pick_code", "stored_price", price.alias("closing_price"),
+                       (F.try_divide(F.col("stored_price"), price) - 1).alias("value"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.functions.rounding import hundredths
+from courtcast.operators.flatten import first_player_lines, player_line_candidates
 from courtcast.operators.form import with_halo
 
 GAME_LOG_COLUMNS = ["game_id", "game_date", "team_code", "opp_team", "first_name", "last_name", "minutes",
@@ -133,3 +134,61 @@ def unmatched_player_teams(player_games: DataFrame, team_games: DataFrame) -> Da
     j = player_games.select("game_id", "player_id", "team_code").join(sides, "game_id")
     return j.where(~F.coalesce(F.array_contains("codes", F.col("team_code")), F.lit(False))).select(
         "game_id", "player_id", "team_code", F.array_join("codes", ",").alias("side_codes"))
+
+
+# A listed player sat out when no minutes were played, or none are known and no points either.
+SAT_OUT = "coalesce(minutes = 0, points IS NULL)"
+
+
+def known_player_lines(player_box_feed: DataFrame) -> DataFrame:
+    """First delivery per game and player, with missing numbers left unknown,
+    and ``played``: null for lines with unreadable values."""
+    lines = player_line_candidates(first_player_lines(player_box_feed), null_as_zero=False, keep=("league",))
+    return lines.withColumn("played", F.when(F.col("reject_reason").isNull(), ~F.expr(SAT_OUT)))
+
+
+def player_season_averages(player_box_feed: DataFrame) -> DataFrame:
+    """Means per player, league and season over games played, each over the
+    games where the number is known; players who never played keep a row."""
+    lines = known_player_lines(player_box_feed).where("played is not null")
+
+    def mean(stat: str):
+        known = F.when(F.col("played"), F.col(stat))
+        return hundredths(F.sum(known), F.count(known)).alias(f"avg_{stat}")
+
+    def percent(made: str, attempted: str, name: str):
+        known = F.col("played") & F.col(made).isNotNull() & F.col(attempted).isNotNull()
+        return hundredths(F.sum(F.when(known, F.col(made))), F.sum(F.when(known, F.col(attempted))), 100).alias(name)
+
+    return lines.groupBy("player_id", "league", "season").agg(
+        F.count("*").alias("listed"), F.count_if("played").alias("played"),
+        *[mean(c) for c in ("minutes", "points", "tot_reb", "assists", "steals", "blocks")],
+        percent("fgm", "fga", "fgp"), percent("tpm", "tpa", "tpp"), percent("ftm", "fta", "ftp"))
+
+
+def player_absence_effect(player_box_feed: DataFrame, team_games: DataFrame) -> DataFrame:
+    """A team's mean margin with and without each player, between the player's
+    first and last line for it.
+
+    Running totals over a team's games give the sum over any span, so games a
+    player missed are counted without pairing every player with every game.
+    """
+    lines = known_player_lines(player_box_feed).select("game_id", "player_id", "team_code", "played")
+    sides = team_games.select("game_id", "team_code", "league", "season", "game_date", "plus_minus")
+    listed = sides.join(lines.select("game_id", "team_code").distinct(), ["game_id", "team_code"], "left_semi")
+    so_far = Window.partitionBy("league", "season", "team_code").orderBy("game_date", "game_id")
+    listed = listed.select("*", F.row_number().over(so_far).alias("nth"), F.sum("plus_minus").over(
+        so_far.rowsBetween(Window.unboundedPreceding, 0)).alias("total"))
+    own = lines.join(listed, ["game_id", "team_code"])
+    played, unread, margin = F.col("played"), F.col("played").isNull(), F.col("plus_minus")
+    spans = own.groupBy("player_id", "league", "season", "team_code").agg(
+        F.count_if(played).alias("games_with"), F.coalesce(F.sum(F.when(played, margin)), F.lit(0)).alias("sum_with"),
+        F.count_if(unread).alias("unread"), F.coalesce(F.sum(F.when(unread, margin)), F.lit(0)).alias("sum_unread"),
+        (F.max("nth") - F.min("nth") + 1).alias("span"),
+        (F.max_by("total", "nth") - F.min_by(F.col("total") - margin, "nth")).alias("sum_span"))
+    spans = spans.withColumn("games_without", F.col("span") - F.col("games_with") - F.col("unread"))
+    rows = spans.where("games_with > 0 and games_without > 0").select(
+        "player_id", "league", "season", "team_code", "games_with", "games_without",
+        (F.col("sum_with") / F.col("games_with")).alias("margin_with"),
+        ((F.col("sum_span") - F.col("sum_with") - F.col("sum_unread")) / F.col("games_without")).alias("margin_without"))
+    return rows.withColumn("effect", F.col("margin_with") - F.col("margin_without"))

@@ -22,3 +22,5 @@ ODDS_POLL_CUTOFF = "2026-01-10T14:00:00Z"
 FORECAST_FIRST_DAY = "2025-10-01"
 # League used by the what-if and as-of reports.
 FOCUS_LEAGUE = "premier"
+# Days that a load with lookback reads again for finals that arrive late.
+LOOKBACK_DAYS = 7

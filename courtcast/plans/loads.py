@@ -15,9 +15,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtcast.functions.time import instant, new_york_day, utc_day
 from courtcast.operators import flatten, matchups
 from courtcast.operators.snapshots import first_per_key
-from courtcast.plans.defaults import FORM_WINDOW, RUN_DAY
+from courtcast.plans.defaults import FORM_WINDOW, LOOKBACK_DAYS, RUN_DAY
 from courtcast.plans.store import PREDICTION_COLUMNS, TableStore, anti_join
 from courtcast.session import run_dir, use_utc
 from courtcast.sources import read_table
@@ -47,10 +48,13 @@ def catch_up_days(load_cursor: DataFrame, as_of=RUN_DAY, name: str = LAST_DATE_C
 
 def load_finished_games(store: TableStore, game_feed: DataFrame, team_box_feed: DataFrame, as_of=RUN_DAY,
                         since: dt.date | None = None, all_history: bool = False,
-                        cursor_name: str = LAST_DATE_CHECK) -> None:
+                        cursor_name: str = LAST_DATE_CHECK, lookback_days: int = 1) -> None:
     """Append validated team games of New York days [cursor, as_of) and their rejects,
     then set the cursor to the day before ``as_of``.
 
+    The cursor's day is read again; a larger ``lookback_days`` starts that many
+    days before ``as_of`` in a daily run, so finals that arrive late are stored.
+
     ``since`` overrides the stored cursor; ``all_history`` loads every day
     before ``as_of`` (a rebuild).
     """
@@ -58,7 +62,9 @@ def load_finished_games(store: TableStore, game_feed: DataFrame, team_box_feed:
     start = None if all_history else (since if since is not None else store.cursor(cursor_name))
     if start is None and not all_history:
         raise ValueError(f"load cursor {cursor_name} is missing; pass a start day for the first load")
-    if start is not None and _day(start) >= as_of:
+    if start is not None:
+        start = _day(start) - dt.timedelta(days=lookback_days - 1)
+    if start is not None and start >= as_of:
         return
     candidates = flatten.flatten_team_game_candidates(game_feed, team_box_feed, as_of, start)
     candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
@@ -74,6 +80,32 @@ def load_finished_games(store: TableStore, game_feed: DataFrame, team_box_feed:
     store.set_cursor(cursor_name, as_of - dt.timedelta(days=1))
 
 
+def replay_daily_loads(store: TableStore, game_feed: DataFrame, team_box_feed: DataFrame, lookback_days: int,
+                       last_run=RUN_DAY) -> DataFrame:
+    """Fill ``team_games`` as one load a day at 12:00 UTC would have, and tell
+    which day's run stored each row (null: none did).
+
+    A row is stored by the first run that can see its game's first Finished
+    snapshot and its first box score, if the game's day is still within the
+    lookback. That day follows from the arrival times, so all runs are one plan.
+    """
+    last_run = _day(last_run)
+    rows = flatten.flatten_team_games(game_feed, team_box_feed, last_run)
+    finals = game_feed.where(F.col("status_long") == "Finished").groupBy(F.col("id").alias("game_id")).agg(
+        F.min("fetched_at").alias("final_at"), new_york_day(instant(F.min_by("date_start", "fetched_at"))).alias("game_day"))
+    boxes = team_box_feed.groupBy(F.col("game_id").alias("box_game"), F.col("team_code").alias("box_code")).agg(
+        F.min("fetched_at").alias("box_at"))
+    seen = rows.join(finals, "game_id").join(
+        boxes, (F.col("game_id") == F.col("box_game")) & F.col("team_code").eqNullSafe(F.col("box_code")))
+    # The first noon after both have arrived.
+    noon = utc_day(F.greatest("final_at", "box_at") + F.expr("INTERVAL 12 HOURS"))
+    run = F.greatest(F.date_add("game_day", 1), noon)
+    in_time = (run <= F.date_add("game_day", lookback_days + 1)) & (run <= F.lit(last_run))
+    seen = seen.withColumn("loaded_on", F.when(in_time, run))
+    store.append_new("team_games", seen.where("loaded_on is not null"))
+    return seen.select("game_id", "team_code", "game_day", "loaded_on")
+
+
 def backfill_player_games(store: TableStore, player_box_feed: DataFrame) -> None:
     """Load player lines of stored games that have none yet; record loaded games.
 
@@ -146,6 +178,12 @@ def rebuild_game_tables(spark: SparkSession, data_dir: str, as_of=RUN_DAY, store
     return game_player_counts(store)
 
 
+def lookback_game_load(spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS, as_of=RUN_DAY) -> DataFrame:
+    """Replay the daily loads into a fresh store; the day each team game was stored."""
+    games, boxes = _feeds(spark, data_dir, "game_feed", "team_box_feed")
+    return replay_daily_loads(TableStore(spark, run_dir(spark, "stores")), games, boxes, lookback_days, as_of)
+
+
 def quarantine_rejects(spark: SparkSession, data_dir: str, as_of=RUN_DAY, store_root: str | None = None) -> DataFrame:
     """Write every refused team-game and player-line candidate to a rejects table and return it."""
     from courtcast.plans.reports import quarantine_rejects as refused

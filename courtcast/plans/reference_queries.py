@@ -47,6 +47,11 @@ REFERENCE_SQL = {
     "unmatched_odds_events": sql.UNMATCHED_ODDS_EVENTS_SQL,
     "feed_duplicate_report": sql.FEED_DUPLICATE_REPORT_SQL,
     "forecast_calibration": sql.FORECAST_CALIBRATION_SQL,
+    "lookback_game_load": sql.LOOKBACK_GAME_LOAD_SQL,
+    "league_standings": sql.LEAGUE_STANDINGS_SQL,
+    "league_form_drift": sql.LEAGUE_FORM_DRIFT_SQL,
+    "player_season_averages": sql.PLAYER_SEASON_AVERAGES_SQL,
+    "player_absence_effect": sql.PLAYER_ABSENCE_EFFECT_SQL,
     "latest_event_prices": sql.LATEST_EVENT_PRICES_SQL,
 }
 

@@ -706,3 +706,100 @@ SELECT c.id AS event_id, timezone('UTC', c.polled_at) AS last_poll,
   (SELECT CAST(json_extract(o.outcome, '$.price') AS DOUBLE) FROM outcomes o
     WHERE o.id = c.id AND json_extract_string(o.outcome, '$.name') = c.away_team ORDER BY o.idx LIMIT 1) AS away_price
 FROM chosen c"""
+
+LEAGUE_STANDINGS_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
+{GAME_RESULTS_CTE},
+sides AS (
+  SELECT league, season, home_code AS team_code, home_plus_minus AS m, 1 AS home, home_points AS pf, visitor_points AS pa
+  FROM results
+  UNION ALL
+  SELECT league, season, visitor_code, -home_plus_minus, 0, visitor_points, home_points FROM results),
+t AS (
+  SELECT league, season, team_code, COUNT(*) AS games, COUNT(*) FILTER (m > 0) AS wins, COUNT(*) FILTER (m < 0) AS losses,
+    COUNT(*) FILTER (m = 0) AS ties, COUNT(*) FILTER (m > 0 AND home = 1) AS home_wins,
+    COUNT(*) FILTER (m > 0 AND home = 0) AS away_wins, SUM(pf) AS points_for, SUM(pa) AS points_against
+  FROM sides GROUP BY league, season, team_code)
+SELECT t.*, {_rate('wins', 'games')} AS win_pct,
+  1 + (SELECT COUNT(*) FROM t o WHERE o.league = t.league AND o.season = t.season
+       AND o.wins * t.games > t.wins * o.games) AS place
+FROM t"""
+
+_DRIFT = ["points", "tot_reb", "fgm", "fga", "fgp", "tpm", "tpa", "tpp", "ftm", "fta", "ftp", "assists"]
+_MADE = {"fgp": "fgm", "tpp": "tpm", "ftp": "ftm"}
+_DRIFT_MEANS = ", ".join(
+    f"100.0 * SUM({_MADE[c]}) / NULLIF(SUM({_MADE[c][:2]}a), 0) AS m_{c}" if c in _MADE else f"AVG({c}) AS m_{c}"
+    for c in _DRIFT)
+LEAGUE_FORM_DRIFT_SQL = f"""WITH form AS ({TEAM_FORM_SQL}),
+{TEAM_CANDIDATES_CTE},
+recent AS (
+  SELECT * FROM (SELECT team_code AS code, league AS form_league,
+    row_number() OVER (PARTITION BY team_code ORDER BY game_date DESC, game_id DESC) AS rk FROM team_games) r WHERE rk <= 5),
+means AS (SELECT league, season, {_DRIFT_MEANS} FROM team_games GROUP BY league, season),
+teams AS (SELECT DISTINCT league, season, team_code FROM team_games)
+SELECT t.league, t.season, t.team_code,
+  (SELECT COUNT(*) FROM recent r WHERE r.code IS NOT DISTINCT FROM t.team_code) AS window_games,
+  (SELECT COUNT(*) FROM recent r WHERE r.code IS NOT DISTINCT FROM t.team_code AND r.form_league <> t.league) AS foreign_games,
+  {", ".join(f"f.avg_{c} - m.m_{c} AS drift_{c}" for c in _DRIFT)}
+FROM teams t JOIN means m USING (league, season) JOIN form f ON f.team_code IS NOT DISTINCT FROM t.team_code"""
+
+
+def _known(x: str) -> str:
+    return f"TRY_CAST(trim({x}) AS INTEGER)"
+
+
+_KNOWN_LINES_CTE = f"""{PLAYER_CANDIDATES_CTE},
+known AS (
+  SELECT *, CASE WHEN reject_reason IS NULL THEN NOT (COALESCE({_known('"min"')} = 0, FALSE)
+    OR ("min" IS NULL AND points IS NULL)) END AS on_court
+  FROM player_cand)"""
+
+
+def _season_mean(field: str, name: str) -> str:
+    total, n = (f"{f}({_known(field)}) FILTER (on_court)" for f in ("SUM", "COUNT"))
+    return f"CASE WHEN {n} > 0 THEN CAST((200 * {total} + {n}) // (2 * {n}) AS DOUBLE) / 100 END AS avg_{name}"
+
+
+def _season_percent(made: str, attempted: str, name: str) -> str:
+    both = f"FILTER (on_court AND {made} IS NOT NULL AND {attempted} IS NOT NULL)"
+    return _rate(f"SUM({_known(made)}) {both}", f"SUM({_known(attempted)}) {both}") + f" AS {name}"
+
+
+PLAYER_SEASON_AVERAGES_SQL = f"""WITH {_KNOWN_LINES_CTE}
+SELECT player_id, league, season, COUNT(*) AS listed, COUNT(*) FILTER (on_court) AS played,
+  {_season_mean('"min"', 'minutes')}, {_season_mean('points', 'points')}, {_season_mean('totReb', 'tot_reb')},
+  {_season_mean('assists', 'assists')}, {_season_mean('steals', 'steals')}, {_season_mean('blocks', 'blocks')},
+  {_season_percent('fgm', 'fga', 'fgp')}, {_season_percent('tpm', 'tpa', 'tpp')}, {_season_percent('ftm', 'fta', 'ftp')}
+FROM known WHERE reject_reason IS NULL GROUP BY player_id, league, season"""
+
+PLAYER_ABSENCE_EFFECT_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
+{_KNOWN_LINES_CTE},
+own AS (
+  SELECT k.player_id, k.game_id, k.on_court, t.league, t.season, t.team_code, t.game_date, t.plus_minus
+  FROM known k JOIN team_games t ON k.game_id = t.game_id AND k.team_code = t.team_code),
+listed AS (SELECT DISTINCT league, season, team_code, game_id, game_date, plus_minus FROM own),
+spans AS (
+  SELECT player_id, league, season, team_code, MIN((game_date, game_id)) AS lo, MAX((game_date, game_id)) AS hi
+  FROM own GROUP BY player_id, league, season, team_code),
+games AS (
+  SELECT s.player_id, s.league, s.season, s.team_code, l.plus_minus, o.player_id IS NOT NULL AND o.on_court AS here,
+    o.player_id IS NOT NULL AND o.on_court IS NULL AS unread
+  FROM spans s JOIN listed l ON l.league = s.league AND l.season = s.season AND l.team_code = s.team_code
+    AND (l.game_date, l.game_id) BETWEEN s.lo AND s.hi
+  LEFT JOIN own o ON o.player_id = s.player_id AND o.game_id = l.game_id AND o.team_code = l.team_code)
+SELECT player_id, league, season, team_code, COUNT(*) FILTER (here) AS games_with,
+  COUNT(*) FILTER (NOT here) AS games_without, AVG(plus_minus) FILTER (here) AS margin_with,
+  AVG(plus_minus) FILTER (NOT here) AS margin_without,
+  AVG(plus_minus) FILTER (here) - AVG(plus_minus) FILTER (NOT here) AS effect
+FROM games WHERE NOT unread GROUP BY player_id, league, season, team_code
+HAVING games_with > 0 AND games_without > 0"""
+
+LOOKBACK_GAME_LOAD_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
+arrived AS (
+  SELECT t.game_id, t.team_code, {_ny_day('f.date_start')} AS game_day, GREATEST(f.fetched_at, b.fetched_at) AS ready
+  FROM team_games t JOIN fin f ON f.id = t.game_id
+  JOIN box b ON b.game_id = t.game_id AND b.team_code IS NOT DISTINCT FROM t.team_code)
+SELECT game_id, team_code, game_day,
+  (SELECT MIN(game_day + CAST(k AS INTEGER)) FROM range(1, 9) r(k)
+   WHERE CAST(game_day + CAST(k AS INTEGER) AS TIMESTAMP) + INTERVAL 12 HOURS > timezone('UTC', ready)
+     AND game_day + CAST(k AS INTEGER) <= DATE '{RUN_DAY}') AS loaded_on
+FROM arrived"""

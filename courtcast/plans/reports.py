@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.operators import flatten, form, grading, matchups, odds, players, quality, sketches
+from courtcast.operators import flatten, form, grading, matchups, odds, players, quality, sketches, standings
 from courtcast.operators.snapshots import latest_snapshots
 from courtcast.plans.defaults import (BOOK, FOCUS_LEAGUE, FORECAST_FIRST_DAY, FORM_WINDOW, LONG_GAMES,
                                       ODDS_POLL_CUTOFF, RUN_DAY, SCORECARD_GAMES, SEASON, SHORT_GAMES,
@@ -118,6 +118,21 @@ def game_results(spark: SparkSession, data_dir: str, as_of=RUN_DAY) -> DataFrame
     return matchups.game_results(load_team_games(spark, data_dir, as_of))
 
 
+def league_standings(spark: SparkSession, data_dir: str, as_of=RUN_DAY) -> DataFrame:
+    """The table of every league and season."""
+    return standings.league_standings(game_results(spark, data_dir, as_of))
+
+
+def schedule_adjusted_ratings(spark: SparkSession, data_dir: str, as_of=RUN_DAY) -> DataFrame:
+    """Team ratings by margin, adjusted for opponents and home advantage."""
+    return standings.schedule_adjusted_ratings(game_results(spark, data_dir, as_of))
+
+
+def league_form_drift(spark: SparkSession, data_dir: str, as_of=RUN_DAY) -> DataFrame:
+    """Current form of every team against the mean of its league and season."""
+    return standings.league_form_drift(load_team_games(spark, data_dir, as_of), FORM_WINDOW)
+
+
 # ---- slate and odds ---------------------------------------------------------------------------
 
 def eastern_day_slate(spark: SparkSession, data_dir: str, day=RUN_DAY) -> DataFrame:
@@ -158,6 +173,12 @@ def latest_event_prices(spark: SparkSession, data_dir: str, book=BOOK) -> DataFr
     return odds.latest_event_prices(feed, book)
 
 
+def closing_price_value(spark: SparkSession, data_dir: str, book=BOOK) -> DataFrame:
+    """Stored prices of forecast picks against the book's closing prices."""
+    preds, games, feed = _feeds(spark, data_dir, "predictions", "game_feed", "odds_feed")
+    return odds.closing_price_value(preds, games, feed, book)
+
+
 # ---- grading ----------------------------------------------------------------------------------
 
 def prediction_validation(spark: SparkSession, data_dir: str, as_of=RUN_DAY) -> DataFrame:
@@ -252,6 +273,18 @@ def unmatched_player_teams(spark: SparkSession, data_dir: str, as_of=RUN_DAY) ->
     return players.unmatched_player_teams(flatten.backfill_player_games(lines, tg), tg)
 
 
+def player_season_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season averages of every player over games actually played."""
+    (lines,) = _feeds(spark, data_dir, "player_box_feed")
+    return players.player_season_averages(lines)
+
+
+def player_absence_effect(spark: SparkSession, data_dir: str, as_of=RUN_DAY) -> DataFrame:
+    """Team margins with and without each player."""
+    (lines,) = _feeds(spark, data_dir, "player_box_feed")
+    return players.player_absence_effect(lines, load_team_games(spark, data_dir, as_of))
+
+
 # ---- feed health ------------------------------------------------------------------------------
 
 def current_game_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ JOBS = {
     "full_matchup_history": reports.full_matchup_history,
     "quarantine_rejects": reports.quarantine_rejects,
     "rebuild_game_tables": loads.rebuild_game_tables,
+    "lookback_game_load": loads.lookback_game_load,
     "advance_load_cursor": loads.advance_load_cursor,
 }
 
