@@ -22,6 +22,7 @@ from courtcast.plans.defaults import FORM_WINDOW, LOOKBACK_DAYS, RUN_DAY
 from courtcast.plans.store import PREDICTION_COLUMNS, TableStore, anti_join
 from courtcast.session import run_dir, use_utc
 from courtcast.sources import read_table
+from courtcast.sources.responses import read_responses
 
 LAST_DATE_CHECK = "LastDateCheck"
 
@@ -149,6 +150,18 @@ def rebuild(store: TableStore, game_feed: DataFrame, team_box_feed: DataFrame, p
     backfill_player_games(store, player_box_feed)
 
 
+def load_responses(store: TableStore, folder: str, as_of=RUN_DAY) -> None:
+    """Load the landed JSON responses below ``folder`` (a subfolder per feed)
+    into the game and player tables; unusable documents go to the rejects.
+    Loading files again adds nothing."""
+    feeds = []
+    for feed in ("game_feed", "team_box_feed", "player_box_feed"):
+        rows, refused = read_responses(store.spark, f"{folder}/{feed}", feed)
+        store.append_new("rejects", refused)
+        feeds.append(rows)
+    rebuild(store, *feeds, as_of)
+
+
 def game_player_counts(store: TableStore) -> DataFrame:
     """Stored team games with the number of stored player rows of their game."""
     per_game = store.read("player_games").groupBy("game_id").agg(F.count(F.lit(1)).alias("player_rows"))
