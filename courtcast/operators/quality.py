@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.functions.time import instant, new_york_day, utc_day, written_date
@@ -38,21 +38,17 @@ def current_game_status(game_feed: DataFrame) -> DataFrame:
 
 
 def _duplication(df: DataFrame, feed: str, ts: str, entity: list[str], entity_per_day: bool) -> DataFrame:
-    rows = df.withColumn("fetch_day", utc_day(ts))
-    total = rows.groupBy("fetch_day").agg(F.count(F.lit(1)).alias("rows"))
-    exact = (rows.groupBy(*df.columns, "fetch_day").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("fetch_day").agg(F.sum(F.col("n") - 1).alias("exact_repeats")))
-    if entity_per_day:
-        firsts = rows.select(*entity, "fetch_day").distinct().groupBy("fetch_day").agg(
-            F.count(F.lit(1)).alias("firsts"))
-    else:
-        firsts = (rows.groupBy(*entity).agg(F.min("fetch_day").alias("fetch_day"))
-                  .groupBy("fetch_day").agg(F.count(F.lit(1)).alias("firsts")))
-    out = total.join(exact, "fetch_day").join(firsts, "fetch_day", "left")
-    return out.select(
-        F.lit(feed).alias("feed"), "fetch_day", F.col("rows").cast("long"),
-        F.col("exact_repeats").cast("long"),
-        (F.col("rows") - F.coalesce(F.col("firsts"), F.lit(0))).cast("long").alias("entity_repeats"))
+    """Counts per fetch day from one scan. A feed sends an entity once per
+    instant, so further rows of the same entity and instant are exact repeats."""
+    per_day = (df.groupBy(*entity, ts).agg(F.count("*").alias("n"))
+               .groupBy(*entity, utc_day(ts).alias("fetch_day"))
+               .agg(F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("exact_repeats")))
+    # An entity's first row counts as new: on every day, or on its first day only.
+    first_day = F.min("fetch_day").over(Window.partitionBy(*entity))
+    new = F.lit(1) if entity_per_day else F.when(F.col("fetch_day") == first_day, 1).otherwise(0)
+    return per_day.withColumn("new", new).groupBy("fetch_day").agg(
+        F.sum("rows").alias("rows"), F.sum("exact_repeats").alias("exact_repeats"),
+        (F.sum("rows") - F.sum("new")).alias("entity_repeats")).select(F.lit(feed).alias("feed"), "*")
 
 
 def feed_duplicate_report(game_feed: DataFrame, team_box_feed: DataFrame, player_box_feed: DataFrame,
