@@ -66,8 +66,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep each page, judged by its address alone."""
-    return url_templates.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+    """Whether to keep each page, judged by its address; the texts of all pages
+    teach which addresses to reject."""
+    return url_templates.judge_urls(_table(spark, data_dir, "pages"), URL_RULES, html="html")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Segments of a path that vary on a host become wildcards, which turns its
 addresses into a small tree of templates. Sibling templates whose share of
 blocked pages does not differ significantly share their counts, and templates
-whose smoothed share of blocked labelled pages is high are rejected.
+whose smoothed share of blocked labelled pages is high are rejected. Labels come
+from the pages' own texts, so that templates also judge pages no rule knows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtcast.llm.quality import text_statistics
 from courtcast.llm.storage import stored
 
 # A segment stays literal if at least this share of the host's paths has it at its depth.
@@ -21,6 +23,9 @@ MAX_DEPTH = 8
 PRIOR, PRIOR_WEIGHT = 0.1, 5.0
 REJECT_AT = 0.8
 SIMILAR_Z = 1.96
+# Markup, and elements that are no running text; what is never closed ends with the page.
+MARKUP = (r"(?is)<(title|script|style|nav|h[1-6])\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+          r"|<[a-z/!?][^>]*(?:>|\z)")
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -72,9 +77,9 @@ def reject_templates(pages: DataFrame) -> DataFrame:
     literals = stored(common.where("n > 1").groupBy("host").agg(
         F.collect_set(F.concat_ws("/", "depth", "segment")).alias("literals")), "literals")
 
-    labelled = pages.where("blocked is not null").join(literals, "host", "left")
-    tree = (labelled.groupBy("host", template(F.col("path"), F.col("literals")).alias("template"))
-            .agg(F.count("*").alias("n"), F.sum("blocked").alias("blocked")))
+    tree = (pages.join(literals, "host", "left")
+            .groupBy("host", template(F.col("path"), F.col("literals")).alias("template"))
+            .agg(F.count("blocked").alias("n"), F.sum("blocked").alias("blocked")).where("n > 0"))
     # Siblings differ in their last literal only.
     siblings = Window.partitionBy("host", "parent")
     pooled = F.sum("blocked").over(siblings) / F.sum("n").over(siblings)
@@ -96,19 +101,34 @@ def template(path: Column, literals: Column) -> Column:
         F.array_contains(known, F.concat_ws("/", i.cast("string"), s)), s).otherwise(F.lit("*"))), "/"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "page_id", url: str = "url") -> DataFrame:
+def label_pages(pages: DataFrame, html: str = "html") -> DataFrame:
+    """Add ``blocked`` to ``pages``: 1 if the page's text has hardly any words
+    or repeats much of itself, else 0; null without a page."""
+    texts = pages.withColumn("_text", F.regexp_replace(html, MARKUP, " "))
+    label = F.when(F.col(html).isNotNull(), F.col("base_failed").cast("int"))
+    return text_statistics(texts, "_text").select(*[pages[c] for c in pages.columns if c != "blocked"], label.alias("blocked"))
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "page_id", url: str = "url",
+               html: str | None = None) -> DataFrame:
     """``(key, host, path, rule, verdict, template)`` for every page.
 
     The longest fitting rule decides; pages without one are judged by their
-    template, learnt from the pages that rules label. Null and malformed
-    addresses have an empty host and path and are allowed; repeated rows are
-    judged alike; other columns are ignored.
+    template, learnt from the texts of all pages in the column ``html``.
+    Without that column no template is rejected. Null and malformed addresses
+    have an empty host and path and are allowed; repeated rows are judged
+    alike; other columns are ignored.
     """
-    parsed = pages.select(key, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
+    parts = [host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path")]
+    parsed = pages.select(key, *parts)
+    if html is None:
+        labelled = parsed.withColumn("blocked", F.lit(None).cast("int"))
+    else:
+        labelled = label_pages(pages.select(*parts, F.col(html).alias("html")))
+    # Pages without a host have no site to learn from.
+    learnt = reject_templates(labelled.where("host != ''"))
     rule, says = matching_rule(F.col("host"), F.col("path"), rules)
-    ruled = parsed.withColumns({"rule": rule, "says": says})
-    ruled = ruled.withColumn("blocked", (F.col("says") == "block").cast("int"))
-    judged = ruled.join(reject_templates(ruled), "host", "left").withColumn(
+    judged = parsed.withColumns({"rule": rule, "says": says}).join(learnt, "host", "left").withColumn(
         "template", template(F.col("path"), F.col("literals")))
     bad = F.coalesce(F.array_contains("rejected", F.col("template")), F.lit(False))
     return judged.select(key, "host", "path", "rule", F.coalesce(

@@ -107,3 +107,16 @@ def test_template_with_mostly_blocked_labels_rejects_the_rest(spark):
     pages = spark.createDataFrame(rows, "host string, path string, blocked int")
     found = url_templates.reject_templates(pages).head()
     assert found["rejected"] == ["/ad/*"]
+
+
+def test_page_texts_reject_templates_that_no_rule_knows(spark):
+    # Pages made up for the test: /win/ repeats one line, /news/ has running text.
+    prose = "<title>x</title><p>" + " ".join(f"word{i}" for i in range(40)) + "</p>"
+    spam = "<script>var a = 1;</script>" + "<p>win big money here today</p>" * 9
+    rows = [(i, f"http://h.test/win/{i}", spam if i else prose) for i in range(60)]
+    rows += [(100 + i, f"http://h.test/news/{i}", prose if i else spam) for i in range(60)]
+    rows += [(200, "http://h.test/win/new", None), (201, "http://h.test/win/ok/", None), (202, None, spam)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    judged = url_templates.judge_urls(pages, (("h.test/win/ok", "allow"),), html="html")
+    got = {r["page_id"]: r["verdict"] for r in judged.collect()}
+    assert {i for i, v in got.items() if v == "block"} == {*range(60), 200} and len(got) == len(rows)
