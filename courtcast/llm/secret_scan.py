@@ -29,10 +29,11 @@ ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED, MIN_ACCESS = 6, 20
-# A credential word, a separator and the start of a value, which runs up to VALUE_END.
+# A credential word; ahead of it a separator and the start of a value, which runs up
+# to VALUE_END. The value is not consumed, as it may be the next credential word.
 CONTEXT = re.compile(
     r"""(?ai:\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key|bearer))\b"""
-    r"""(?:["']?(?:\s*[:=]\s*|\s+(?:is|was)\s+|\s+)["']?([^\s"'<>]{8}))""")
+    r"""(?=["']?(?:\s*[:=]\s*|\s+(?:is|was)\s+|\s+)["']?([^\s"'<>]{8}))""")
 VALUE_END = re.compile(r"""[\s"'<>]""")
 MIN_BITS = 45.0
 
@@ -184,8 +185,7 @@ def find_secrets(text: str | None, min_bits: float = MIN_BITS, ranks: Mapping[st
         # A value inside a judged one is part of it.
         if not taken and start >= judged:
             judged = end
-            value = text[start:end]
-            if not value.rstrip(".,;:!?)").isalpha() and guess_bits(value, ranks) >= min_bits:
+            if guess_bits(text[start:end], ranks) >= min_bits:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
