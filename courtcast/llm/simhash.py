@@ -180,15 +180,20 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """``(key, fingerprint, component_id)`` per row of ``docs``.
 
     Texts with equal fingerprints are one point of the graph, whatever their
-    number. ``component_id`` is the smallest key in the group, itself included.
+    number. ``component_id`` is the smallest key in the group, itself included;
+    it is null only if all keys of the group are.
     Null and empty texts have fingerprint 0 and form a group with each other;
-    rows with equal keys are kept; null keys group under null unless a longer
-    chain reaches another key; other columns of ``docs`` are ignored.
+    rows with equal or null keys are kept and linked like any other; other
+    columns of ``docs`` are ignored.
     """
     prints = stored(with_fingerprints(docs, key, text, size), "fingerprints")
-    points = stored(prints.groupBy("fp").agg(F.min(key).alias("id")), "points")
-    components = connected_components(near_links(points.where("id is not null"), max_bits))
-    of_print = (points.join(components, "id", "left")
-                .select(F.col("fp").alias("_fp"), F.coalesce("component", "id").alias("component_id")))
+    points = stored(prints.groupBy("fp").agg(F.min(key).alias("smallest")), "points")
+    components = connected_components(near_links(points.select(F.col("fp").alias("id"), "fp"), max_bits))
+    members = stored(points.join(components, points["fp"] == components["id"])
+                     .select("fp", "smallest", "component"), "members")
+    groups = stored(members.groupBy("component").agg(F.min("smallest").alias("component_id")), "smallest")
+    linked = members.join(groups, "component").select(F.col("fp").alias("_fp"), "component_id")
+    alone = points.join(members, "fp", "left_anti").select("fp", "smallest")
+    of_print = linked.union(alone)
     return (prints.join(stored(of_print, "groups"), F.col("fp") == F.col("_fp"))
             .select(key, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))

@@ -61,6 +61,14 @@ def test_groups_with_copies_nulls_and_clashing_columns(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_texts_without_key_link_their_near_copies(spark, monkeypatch):
+    # Fingerprints made up for the test: 0 and 255 are linked only through 15, which has no key.
+    prints = spark.createDataFrame([(3, 0), (None, 15), (2, 255), (None, -1), (8, 1 << 40 | 0xFFFFF << 12)], "doc_id long, fp long")
+    monkeypatch.setattr(simhash, "with_fingerprints", lambda *_: prints)
+    got = {(r["doc_id"], r["fingerprint"][-2:]): r["component_id"] for r in simhash.near_duplicate_groups(prints).collect()}
+    assert got == {(3, "00"): 2, (None, "0f"): 2, (2, "ff"): 2, (None, "ff"): None, (8, "00"): 8}
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)]
     got = {(r["id"], r["component"]) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
