@@ -15,11 +15,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs)
-    keep = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(keep, docs["doc_id"].eqNullSafe(keep["kept_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group: the one with the smallest id.
+    Null ids come last; documents with equal or null ids are told apart by text."""
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    named = docs.withColumn("_row", row)
+    groups = simhash.near_duplicate_groups(named, key="_row")
+    keep = groups.where("_row = component_id").select("_row").distinct()
+    return named.join(keep, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from courtcast.llm import mixing, simhash, url_templates
 from courtcast.llm.components import connected_components
 
@@ -69,6 +70,15 @@ def test_texts_without_key_link_their_near_copies(spark, monkeypatch):
     assert got == {(3, "00"): 2, (None, "0f"): 2, (2, "ff"): 2, (None, "ff"): None, (8, "00"): 8}
 
 
+def test_different_texts_with_null_or_equal_ids_all_stay(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(30)) for c in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]),
+            (1, texts[4]), (2, texts[4]), (2, texts[5]), (None, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=lambda r: r[1]) == list(zip([None, None, 7, 7, 1, 2], texts, strict=True))
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)]
     got = {(r["id"], r["component"]) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
