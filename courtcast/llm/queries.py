@@ -11,11 +11,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.llm import (mixing, packing, quality, secret_scan, simhash, sketches, token_files, tokens, toxicity,
-                           url_templates, warc)
+from courtcast.llm import (fill_middle, lexical_search, mixing, packing, quality, secret_scan, simhash, sketches,
+                           token_counts, token_files, tokens, toxicity, url_templates, warc)
 from courtcast.session import run_dir
 
 TOXIC_AT = 0.7
+CONTEXT_TOKENS = 2048
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
@@ -108,3 +109,22 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secret_scan.scan_texts(_table(spark, data_dir, "documents").select("doc_id", "text"))
     found = found.select("doc_id", "secrets", digests("secrets").alias("d"))
     return found.select("doc_id", number("assign"), number("access"), number("hex"), "d.base_sha256", "d.spans")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 2048."""
+    counts = token_counts.count_tokens(_table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that are most like each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document rearranged for infilling, and of the text
+    rebuilt from that."""
+    moved = fill_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

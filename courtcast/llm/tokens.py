@@ -16,8 +16,13 @@ from tokenizers import Tokenizer
 
 # White space as the tokenizers' split patterns see it.
 _S = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Letters and digits that normalisation leaves single. Others may turn into a letter and a mark, and
+# the mark belongs with the punctuation behind it, so words that end in them are not cut off before it.
+_PLAIN = "0-9A-Za-zß-öø-ÿ"
 # A word with the one space before it, cut off before a full stop or comma; then runs of white space.
-PIECES = re.compile(rf" ?[^\W_]+(?=[.,])| ?[^{_S}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
+PIECES = re.compile(rf" ?[^\W_]+(?=[.,])(?<=[{_PLAIN}])| ?[^{_S}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
+# Words alone, for tokenizers that drop white space.
+WORDS = re.compile(rf"[^{_S}]+")
 MAX_PIECES = 400_000
 
 
