@@ -15,6 +15,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +27,8 @@ from courtcast.llm.tokens import PIECES, WORDS
 
 # The table sent to every task holds at most so many pre-tokens of so many characters.
 COMMON, COMMON_LENGTH = 1 << 17, 64
-MAX_HELD = 300_000
+# Different pre-tokens that a task holds before it passes them on.
+MAX_HELD = 100_000
 
 
 class PreTokens:
@@ -45,7 +47,13 @@ class PreTokens:
 
     def count(self, pre_tokens: list[str]) -> list[int]:
         """Number of pieces of each pre-token."""
-        return [len(e) for e in self._tokenizer.encode_batch_fast(pre_tokens, add_special_tokens=False)]
+        return [len(self._tokenizer.encode(p, add_special_tokens=False)) for p in pre_tokens]
+
+    @staticmethod
+    @cache
+    def shared(tokenizer_json: str) -> PreTokens:
+        """One splitter per process and tokenizer, kept between tasks."""
+        return PreTokens(tokenizer_json)
 
     def frequencies(self, text: str | None) -> tuple[Counter[str], int]:
         """How often each pre-token occurs, and the number of special tokens."""
@@ -62,18 +70,21 @@ def count_pre_tokens(docs: DataFrame, tokenizer_json: str, text: str = "text") -
     how many texts it occurs, and how many tokens one occurrence gives."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
+    def rows(seen: Counter[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names)
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, seen = PreTokens(shared.value), Counter()
+        split, seen = PreTokens.shared(shared.value), Counter()
         for batch in batches:
             for value in batch.column(0):
                 seen.update(split.frequencies(value.as_py())[0].keys())
                 if len(seen) > MAX_HELD:
-                    yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names)
+                    yield rows(seen)
                     seen.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names)
+        yield rows(seen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = PreTokens(shared.value)
+        split = PreTokens.shared(shared.value)
         for batch in batches:
             for i in range(0, batch.num_rows, 1024):
                 part = batch.slice(i, 1024)
@@ -102,7 +113,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text
     shared = spark.sparkContext.broadcast((tokenizer_json, known))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, pieces = PreTokens(shared.value[0]), shared.value[1]
+        split, pieces = PreTokens.shared(shared.value[0]), shared.value[1]
         for batch in batches:
             for i in range(0, batch.num_rows, 512):
                 part = batch.slice(i, 512)
