@@ -11,18 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.functions.time import instant, new_york_day, utc_day
-from courtcast.operators import flatten, matchups
+from courtcast.operators import flatten, matchups, odds
 from courtcast.operators.snapshots import first_per_key
-from courtcast.plans.defaults import FORM_WINDOW, LOOKBACK_DAYS, RUN_DAY
-from courtcast.plans.store import PREDICTION_COLUMNS, TableStore, anti_join
-from courtcast.session import run_dir, use_utc
+from courtcast.plans.defaults import BOOK, FORM_WINDOW, LOOKBACK_DAYS, RUN_DAY
+from courtcast.plans.store import PREDICTION_COLUMNS, TableStore
+from courtcast.session import remove_staged, run_dir, staged, use_utc
 from courtcast.sources import read_table
-from courtcast.sources.responses import read_responses
+from courtcast.sources.responses import read_odds_responses, read_responses
 
 LAST_DATE_CHECK = "LastDateCheck"
 
@@ -68,16 +67,13 @@ def load_finished_games(store: TableStore, game_feed: DataFrame, team_box_feed:
     if start is not None and start >= as_of:
         return
     candidates = flatten.flatten_team_game_candidates(game_feed, team_box_feed, as_of, start)
-    candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = flatten.accepted(candidates, flatten.TEAM_GAME_COLUMNS)
-        # The log tells the player, form and grading streams about new games.
-        fresh = anti_join(rows, store.read("team_games"), ["season", "game_id", "team_code"])
-        fresh.write.mode("append").parquet(store.path("team_games_log"))
-        store.append_new("team_games", rows)
-        store.append_new("rejects", flatten.rejected(candidates))
-    finally:
-        candidates.unpersist()
+    candidates, folder = staged(candidates)
+    rows = flatten.accepted(candidates, flatten.TEAM_GAME_COLUMNS)
+    # The log tells the player, form and grading streams about new games.
+    store.unseen("team_games", rows).write.mode("append").parquet(store.path("team_games_log"))
+    store.append_new("team_games", rows)
+    store.append_new("rejects", flatten.rejected(candidates))
+    remove_staged(store.spark, folder)
     store.set_cursor(cursor_name, as_of - dt.timedelta(days=1))
 
 
@@ -113,14 +109,12 @@ def backfill_player_games(store: TableStore, player_box_feed: DataFrame) -> None
     A game counts as loaded only when at least one of its lines was accepted.
     """
     candidates = flatten.backfill_candidates(player_box_feed, store.read("team_games"), store.read("player_loads"))
-    candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = flatten.accepted(candidates, flatten.PLAYER_GAME_COLUMNS)
-        store.append_new("player_games", rows)
-        store.append_new("rejects", flatten.rejected(candidates))
-        store.append_new("player_loads", rows.select("game_id").distinct())
-    finally:
-        candidates.unpersist()
+    candidates, folder = staged(candidates)
+    rows = flatten.accepted(candidates, flatten.PLAYER_GAME_COLUMNS)
+    store.append_new("player_games", rows)
+    store.append_new("rejects", flatten.rejected(candidates))
+    store.append_new("player_loads", rows.select("game_id").distinct())
+    remove_staged(store.spark, folder)
 
 
 def store_predictions(store: TableStore, incoming: DataFrame) -> None:
@@ -162,6 +156,15 @@ def load_responses(store: TableStore, folder: str, as_of=RUN_DAY) -> None:
     rebuild(store, *feeds, as_of)
 
 
+def load_odds_responses(store: TableStore, folder: str, book: str = BOOK) -> None:
+    """Load one bookmaker's prices from the landed odds responses below
+    ``folder``; failed requests and broken documents go to the rejects.
+    Loading files again adds nothing."""
+    events, refused = read_odds_responses(store.spark, folder)
+    store.append_new("odds_prices", odds.poll_prices(events, book))
+    store.append_new("rejects", refused)
+
+
 def game_player_counts(store: TableStore) -> DataFrame:
     """Stored team games with the number of stored player rows of their game."""
     per_game = store.read("player_games").groupBy("game_id").agg(F.count(F.lit(1)).alias("player_rows"))
@@ -211,3 +214,20 @@ def full_matchup_history(spark: SparkSession, data_dir: str, as_of=RUN_DAY, path
     target = path or f"{run_dir(spark, 'tables')}/matchup_history"
     write_matchup_history(load_team_games(spark, data_dir, as_of), target)
     return spark.read.parquet(target).select(*matchups.MATCHUP_COLUMNS)
+
+
+def repair_missing_odds(spark: SparkSession, data_dir: str, book: str = BOOK) -> DataFrame:
+    """Write the stored forecasts with their missing prices filled from the odds
+    polls as a new table, and return it."""
+    predictions, games, events = _feeds(spark, data_dir, "predictions", "game_feed", "odds_feed")
+    target = f"{run_dir(spark, 'tables')}/predictions"
+    odds.repair_missing_odds(predictions, games, events, book).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def learn_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write what the odds feed's unknown team names mean as a table, and return it."""
+    events, games = _feeds(spark, data_dir, "odds_feed", "game_feed")
+    target = f"{run_dir(spark, 'tables')}/team_aliases"
+    odds.learn_team_aliases(events, games).write.parquet(target)
+    return spark.read.parquet(target)

@@ -1,5 +1,6 @@
 """Which jobs the reference SQL of :mod:`courtcast.plans.reference_sql` states."""
 
+from courtcast.plans import reference_markets_sql as markets
 from courtcast.plans import reference_sql as sql
 
 REFERENCE_SQL = {
@@ -52,6 +53,9 @@ REFERENCE_SQL = {
     "league_form_drift": sql.LEAGUE_FORM_DRIFT_SQL,
     "player_season_averages": sql.PLAYER_SEASON_AVERAGES_SQL,
     "player_absence_effect": sql.PLAYER_ABSENCE_EFFECT_SQL,
+    "repair_missing_odds": markets.REPAIRED_PREDICTIONS_SQL,
+    "learn_team_aliases": markets.TEAM_ALIASES_SQL,
+    "spread_total_returns": markets.SPREAD_TOTAL_RETURNS_SQL,
     "latest_event_prices": sql.LATEST_EVENT_PRICES_SQL,
 }
 

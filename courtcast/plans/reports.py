@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.operators import flatten, form, grading, matchups, odds, players, quality, sketches, standings
+from courtcast.operators import (certainty, flatten, form, grading, levels, matchups, odds, players, quality, sketches,
+                                 standings)
 from courtcast.operators.snapshots import latest_snapshots
 from courtcast.plans.defaults import (BOOK, FOCUS_LEAGUE, FORECAST_FIRST_DAY, FORM_WINDOW, LONG_GAMES,
                                       ODDS_POLL_CUTOFF, RUN_DAY, SCORECARD_GAMES, SEASON, SHORT_GAMES,
@@ -285,6 +286,23 @@ def player_absence_effect(spark: SparkSession, data_dir: str, as_of=RUN_DAY) ->
     return players.player_absence_effect(lines, load_team_games(spark, data_dir, as_of))
 
 
+def player_level_shifts(spark: SparkSession, data_dir: str, as_of=RUN_DAY) -> DataFrame:
+    """The stretches of games over which each player scored at one level."""
+    (lines,) = _feeds(spark, data_dir, "player_box_feed")
+    return levels.player_level_shifts(lines, load_team_games(spark, data_dir, as_of))
+
+
+def scorecard_certainty(spark: SparkSession, data_dir: str, as_of=RUN_DAY) -> DataFrame:
+    """Each scorecard figure over all graded forecasts, with the range that chance gives it."""
+    return certainty.scorecard_certainty(validation_all_games(spark, data_dir, as_of))
+
+
+def spread_total_returns(spark: SparkSession, data_dir: str, as_of=RUN_DAY) -> DataFrame:
+    """The forecasts settled as bets on point spreads and totals."""
+    predictions, games, events = _feeds(spark, data_dir, "predictions", "game_feed", "odds_feed")
+    return odds.spread_total_returns(predictions, matchups.game_results(load_team_games(spark, data_dir, as_of)), games, events, BOOK)
+
+
 # ---- feed health ------------------------------------------------------------------------------
 
 def current_game_status(spark: SparkSession, data_dir: str) -> DataFrame:

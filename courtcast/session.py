@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session clock (feed instants are UTC) and
 # adaptive execution, which coalesces small shuffles and splits skewed joins.
@@ -57,3 +57,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, kind: str) -> str:
     """A new folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/courtcast/{kind}/{uuid.uuid4().hex}"
+
+
+def staged(rows: DataFrame, kind: str = "staging") -> tuple[DataFrame, str]:
+    """``rows`` written once to a new folder and read back, and that folder.
+    Unlike a cache, the result survives lost executors and takes none of their memory."""
+    path = run_dir(rows.sparkSession, kind)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), path
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`staged` made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

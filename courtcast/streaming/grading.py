@@ -11,13 +11,13 @@ forecast, ungraded forecasts falling back to their own prediction.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtcast.functions.grading import hit_label, winner
-from courtcast.plans.store import TEAM_GAMES_SCHEMA, TableStore
+from courtcast.operators.snapshots import first_per_key
+from courtcast.plans.store import TEAM_GAMES_SCHEMA, TableStore, read_folder
 from courtcast.streaming.game_load import stage_batch
 from courtcast.streaming.sources import feed_stream, run
 
@@ -27,6 +27,8 @@ PAIR_SCHEMA = T.StructType([
     T.StructField("a_home_plus_minus", T.IntegerType()),
 ])
 GRADE_COLUMNS = ["game_id", "predicted_winner", "actual_winner", "correct_winner"]
+GRADES_SCHEMA = T.StructType([T.StructField("game_id", T.LongType()), *[T.StructField(c, T.StringType()) for c in GRADE_COLUMNS[1:]],
+                              T.StructField("batch_id", T.LongType())])
 
 
 def pairs_of(team_games: DataFrame, season: int) -> DataFrame:
@@ -55,11 +57,8 @@ class Grading:
         self.limit = limit
 
     def previous_top(self, batch_id: int) -> DataFrame:
-        spark = self.store.spark
-        try:
-            tops = spark.read.parquet(self.store.path("graded_top"))
-        except AnalysisException:
-            return spark.createDataFrame([], PAIR_SCHEMA)
+        schema = T.StructType(PAIR_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+        tops = read_folder(self.store.spark, self.store.path("graded_top"), schema)
         tops = tops.where(F.col("batch") < batch_id)
         last = tops.agg(F.max("batch").alias("batch"))
         # Every attempt of a batch holds the same rows; keep one copy per game.
@@ -77,7 +76,7 @@ class Grading:
         left = before.select("game_id").join(after.select("game_id"), "game_id", "left_anti")
         changed = entered.unionByName(left)
         forecasts = self.predictions.join(changed, "game_id", "left_semi")
-        grade(forecasts, after).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
+        grade(forecasts, after).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
             store.path("grade_updates"))
 
 
@@ -92,13 +91,8 @@ def start_grading(spark: SparkSession, store_root: str, predictions: DataFrame,
 
 def current_grades(store: TableStore, predictions: DataFrame) -> DataFrame:
     """Newest grade per forecast; forecasts never graded carry no actual winner."""
-    try:
-        updates = store.spark.read.parquet(store.path("grade_updates"))
-        w = Window.partitionBy("game_id").orderBy(F.col("batch_id").desc())
-        latest = updates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*GRADE_COLUMNS)
-    except AnalysisException:
-        latest = store.spark.createDataFrame([], "game_id long, predicted_winner string, actual_winner string, "
-                                                 "correct_winner string")
+    updates = read_folder(store.spark, store.path("grade_updates"), GRADES_SCHEMA)
+    latest = first_per_key(updates, ["game_id"], [F.col("batch_id").desc()]).select(*GRADE_COLUMNS)
     ungraded = grade(predictions.join(latest.select("game_id"), "game_id", "left_anti"),
                      store.spark.createDataFrame([], PAIR_SCHEMA))
     return latest.unionByName(ungraded)

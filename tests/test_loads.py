@@ -68,3 +68,24 @@ def test_first_prediction_is_kept(spark):
     got = {r.game_id: r for r in store.read("predictions").collect()}
     assert got[1].home_points == 100.0
     assert got[2].home_code == "B" and len(got) == 2
+
+
+def test_appends_read_only_files_that_can_hold_their_keys(spark):
+    def games(ids):
+        return spark.createDataFrame([(i,) for i in ids], "game_id long")
+
+    store = new_store(spark)
+    for day in range(12):
+        store.append_new("player_loads", games(range(1000 * day, 1000 * day + 40)).coalesce(1))
+    stored = store.read("player_loads").inputFiles()
+    assert len(stored) == 12
+    assert store.files_for("player_loads", games(range(12_000, 12_040))) == []
+    assert len(store.files_for("player_loads", games([5020, 12_000]))) == 1
+    assert len(store.files_for("player_loads", games([20, 5039, 5040, 11_000]))) == 3
+    assert len(store.files_for("player_loads", games(range(0, 12_000, 10)))) == 12
+    # A late repeat far from the newest rows is noticed, and so is one in a file without a note.
+    store.append_new("player_loads", games([3007, 3040]))
+    assert store.read("player_loads").count() == 12 * 40 + 1
+    games([77_000]).write.mode("append").parquet(store.path("player_loads"))
+    store.append_new("player_loads", games([77_000, 77_001]))
+    assert store.read("player_loads").where("game_id >= 77000").count() == 2

@@ -12,6 +12,8 @@ JOBS = {
     "quarantine_rejects": reports.quarantine_rejects,
     "rebuild_game_tables": loads.rebuild_game_tables,
     "lookback_game_load": loads.lookback_game_load,
+    "repair_missing_odds": loads.repair_missing_odds,
+    "learn_team_aliases": loads.learn_team_aliases,
     "advance_load_cursor": loads.advance_load_cursor,
 }
 
