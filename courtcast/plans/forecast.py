@@ -3,16 +3,19 @@ slates and what-if pairings with it."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.model import pipeline
-from courtcast.model.features import TARGETS, scoring_rows, training_rows, unscorable_games
+from courtcast.functions.grading import hit_label, winner
+from courtcast.model import pipeline, running_fit
+from courtcast.model.features import FORM_FEATURES, TARGETS, scoring_rows, training_rows, unscorable_games
 from courtcast.operators import flatten, form, matchups, odds
 from courtcast.plans.defaults import BOOK, FORM_WINDOW, ODDS_POLL_CUTOFF, RUN_DAY, SEASON, TRAIN_LIMIT
 from courtcast.plans.store import TableStore
-from courtcast.session import run_dir, use_utc
+from courtcast.session import run_dir, staged, use_utc
 from courtcast.sources import read_table
 
 FORECAST_COLUMNS = ["game_id", "prediction_date", "home_code", "visitor_code", "home_points", "visitor_points",
@@ -154,7 +157,7 @@ def scoring_rows_dated(pairs: DataFrame, current: DataFrame) -> DataFrame:
                        F.dayofmonth(d).alias("day"), *FORM_FEATURES)
 
 
-# Fewest training rows a per-league or per-block forest is fitted on.
+# Fewest training rows a league's forest is fitted on.
 MIN_TRAIN_ROWS = 2
 
 
@@ -213,82 +216,52 @@ def forecast_by_league_models(spark: SparkSession, data_dir: str, day=RUN_DAY) -
     return forecast_by_league(spark, tg, read_table(spark, data_dir, "game_feed"), day)
 
 
-def walk_forward(team_games: DataFrame, first_day, last_day, refit_days: int = 7, season=SEASON,
-                 limit=TRAIN_LIMIT, trees: int = TREES, depth: int = DEPTH, parallel_blocks: int = 3) -> DataFrame:
-    """Replay [first_day, last_day]: every ``refit_days`` days refit the score model on
-    matchups dated before that day, forecast each game of the following days from the
-    form teams had at the start of its day, and grade it against the result.
+def walk_forward(team_games: DataFrame, game_feed: DataFrame, odds_feed: DataFrame, first_day: dt.date, last_day: dt.date,
+                 season: int = SEASON, book: str = BOOK) -> DataFrame:
+    """Replay the days from ``first_day`` to ``last_day``: fit a model on all games
+    before each day, forecast its games from the form teams had that morning, and
+    grade the forecasts against the results and the book's prices of that day.
 
-    Forecasts never see their own game or later games: the model is fitted on
-    earlier games only and the form is the as-of-day form.
+    A forest would have to be grown anew for every day; the linear model's exact
+    fit follows from running sums. Games without form or model keep a row.
     """
-    import datetime as dt
-    from concurrent.futures import ThreadPoolExecutor
-
-    from courtcast.model.features import FORM_FEATURES
-    from courtcast.operators.form import AVG_COLUMNS
-
-    first = dt.date.fromisoformat(str(first_day))
-    last = dt.date.fromisoformat(str(last_day))
-    starts = []
-    d = first
-    while d <= last:
-        starts.append(d)
-        d += dt.timedelta(days=refit_days)
     results = matchups.game_results(team_games).where(
-        F.col("game_date").between(F.lit(first), F.lit(last)) & (F.col("season") == season)).cache()
+        F.col("game_date").between(F.lit(first_day), F.lit(last_day)) & (F.col("season") == season))
     days = results.select(F.col("game_date").alias("day")).distinct()
-    as_of = form.team_form_as_of(team_games, days, first, last, FORM_WINDOW).withColumnRenamed(
-        "as_of_day", "game_date").cache()
+    as_of = form.team_form_as_of(team_games, days, first_day, last_day, FORM_WINDOW).withColumnRenamed("as_of_day", "game_date")
+    home, visitor = (as_of.select(F.col("team_code").alias(f"{side}_code"), "game_date",
+                                  *[F.col(c).alias(f"{side}_{c}") for c in form.AVG_COLUMNS]) for side in ("home", "visitor"))
     # The same form as at scoring: earlier games only, ratios from 0 to 100.
-    history = matchups.point_in_time_matchup_set(team_games, None, None, FORM_WINDOW).cache()
-
-    def block(start: dt.date) -> DataFrame | None:
-        end = min(start + dt.timedelta(days=refit_days - 1), last)
-        train = matchups.newest(history.where(F.col("game_date") < F.lit(start)), limit)
-        rows = pipeline.with_split(training_rows(train)).cache()
-        if rows.where(~F.col("is_test")).limit(MIN_TRAIN_ROWS).count() < MIN_TRAIN_ROWS:
-            return None
-        model = pipeline.fit_score_model(rows, trees=trees, depth=depth)
-        games = results.where(F.col("game_date").between(F.lit(start), F.lit(end)))
-        home = as_of.select(F.col("team_code").alias("home_code"), "game_date",
-                            *[F.col(c).alias(f"home_{c}") for c in AVG_COLUMNS])
-        visitor = as_of.select(F.col("team_code").alias("visitor_code"), "game_date",
-                               *[F.col(c).alias(f"visitor_{c}") for c in AVG_COLUMNS])
-        feats = (games.select("game_id", "game_date", "home_code", "visitor_code")
-                 .join(home, ["home_code", "game_date"]).join(visitor, ["visitor_code", "game_date"]))
-        feats = feats.select("game_id", "game_date", "home_code", "visitor_code", F.year("game_date").alias("year"),
-                             F.month("game_date").alias("month"), F.dayofmonth("game_date").alias("day"),
-                             *FORM_FEATURES).where(pipeline.seen_codes(model))
-        scored = pipeline.predict(model, feats).select(
-            "game_id", F.lit(start).alias("model_day"), *[F.col(f"pred_{t}").alias(t) for t in TARGETS])
-        return scored
-
-    with ThreadPoolExecutor(max_workers=parallel_blocks) as pool:
-        parts = [p for p in pool.map(block, starts) if p is not None]
-    if not parts:
-        raise ValueError("no training games before the first replay day")
-    forecasts = parts[0]
-    for p in parts[1:]:
-        forecasts = forecasts.unionByName(p)
-    return _grade_backtest(forecasts, results)
-
-
-def _grade_backtest(forecasts: DataFrame, results: DataFrame) -> DataFrame:
-    from courtcast.functions.grading import hit_label, winner
+    models = running_fit.daily_models(matchups.point_in_time_matchup_set(team_games, None, None, FORM_WINDOW), first_day, last_day)
+    rows = (results.select("game_id", "game_date", "home_code", "visitor_code").join(home, ["home_code", "game_date"])
+            .join(visitor, ["visitor_code", "game_date"]).join(models, "game_date").dropna(subset=FORM_FEATURES))
+    forecasts = rows.select("game_id", "trained_on", *[running_fit.forecast(t).alias(t) for t in running_fit.FITTED])
+    forecasts = forecasts.withColumn("total_points", F.col("home_points") + F.col("visitor_points"))
+    events = odds.book_prices(odds_feed, book).where(F.col("has_book"))
+    dated = results.select("game_id", F.col("game_date").alias("prediction_date"))
+    prices = odds.events_at_forecast(dated, game_feed, events, ["home_price", "away_price"])
+    return _grade_backtest(forecasts, results, prices)
+
+
+def _grade_backtest(forecasts: DataFrame, results: DataFrame, prices: DataFrame) -> DataFrame:
     r = results.select("game_id", "game_date", "home_code", "visitor_code",
                        F.col("home_points").alias("actual_home_points"),
                        F.col("visitor_points").alias("actual_visitor_points"), F.col("winner").alias("actual_winner"))
-    j = r.join(forecasts, "game_id", "left")
+    j = r.join(forecasts, "game_id", "left").join(prices, "game_id", "left")
     predicted = winner(F.col("home_plus_minus"), F.col("home_code"), F.col("visitor_code"))
-    return j.select("game_id", "game_date", "model_day", "home_code", "visitor_code", *TARGETS,
+    hit = hit_label(predicted, F.col("actual_winner"))
+    price = F.when(F.col("home_plus_minus") > 0, F.col("home_price")).when(F.col("home_plus_minus") < 0, F.col("away_price"))
+    scored = F.col("trained_on").isNotNull()
+    return j.select("game_id", "game_date", "trained_on", "home_code", "visitor_code", *TARGETS,
                     "actual_home_points", "actual_visitor_points", predicted.alias("predicted_winner"),
-                    "actual_winner", F.when(
-                        F.col("model_day").isNotNull(), hit_label(predicted, F.col("actual_winner"))).alias("correct_winner"),
-                    F.when(F.col("model_day").isNull(), F.lit("no_model_or_form")).alias("skip_reason"))
+                    "actual_winner", F.when(scored, hit).alias("correct_winner"), price.alias("pick_price"),
+                    F.when(price.isNotNull(), F.when(predicted == F.col("actual_winner"), price - 1).otherwise(-1.0)).alias("profit"),
+                    F.when(~scored, F.lit("no_model_or_form")).alias("skip_reason"))
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, first_day="2025-10-01", last_day="2026-01-09",
-                          refit_days: int = 7) -> DataFrame:
-    """Walk-forward replay of the forecast period with weekly refits."""
-    return walk_forward(_team_games(spark, data_dir), first_day, last_day, refit_days)
+def walk_forward_backtest(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2025, 10, 1),
+                          last_day: dt.date = dt.date(2026, 1, 9)) -> DataFrame:
+    """Walk-forward replay of the forecast period with a model of its own for every day."""
+    team_games, _ = staged(_team_games(spark, data_dir), "team_games")
+    return walk_forward(team_games, read_table(spark, data_dir, "game_feed"),
+                        read_table(spark, data_dir, "odds_feed"), first_day, last_day)
