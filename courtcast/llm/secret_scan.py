@@ -14,7 +14,7 @@ import hashlib
 import math
 import re
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
@@ -91,11 +91,12 @@ COUNTED_AT_ONCE = 1 << 18
 _LETTERS = re.compile(r"[^\W\d_]+")
 KEYBOARD_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 _NEXT_KEY = {pair: step for row in KEYBOARD_ROWS for a, b in zip(row, row[1:], strict=False)
-             for pair, step in (((a, b), 1), ((b, a), -1))}
+             for pair, step in ((a + b, 1), (b + a, -1))}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?"
                    r"|(?:0?[1-9]|[12]\d|3[01])[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
-_REPEAT = re.compile(r"(.{1,8}?)\1+", re.S)
-REPEAT_STARTS = 64
+LONGEST_WALK = max(map(len, KEYBOARD_ROWS))
+DATE_LENGTHS = (4, 10)
+MAX_UNIT = 8
 
 
 def rank_words(counted: Iterable[str] = ()) -> dict[str, int]:
@@ -115,38 +116,50 @@ def _character_bits(c: str) -> float:
     return math.log2(10 if c.isdigit() else 26 if c.isascii() and c.isalpha() else 40)
 
 
-def guess_bits(value: str, ranks: Mapping[str, int] = _RANKS) -> float:
-    """log2 of the guesses that the cheapest segmentation of ``value`` takes.
+def guess_bits(value: str, ranks: Mapping[str, int] = _RANKS, enough: float = math.inf) -> float:
+    """log2 of the guesses that the cheapest segmentation of ``value`` takes:
+    into words, dates, keyboard walks, repeats and single characters, each
+    starting and ending anywhere. The empty text costs nothing. Reading ends
+    where the rest can no longer bring the cost below ``enough``.
 
-    Runs in time proportional to the length: every pattern is bounded, or
-    followed only from near its start. The empty text costs nothing.
+    Runs in time proportional to the length. Words, dates and walks are short;
+    of a long repeat's possible starts only those are kept that no other start
+    beats wherever the repeat may end.
     """
     n, lower = len(value), value.lower()
+    single = list(map(_character_bits, value))
     best = [0.0] + [math.inf] * n
-    walk_end = repeat_near = repeat_end = 0
-    for i in range(n):
-        here = best[i]
-        spans = [(i + 1, _character_bits(value[i]))]
-        for j in range(i + WORD_LENGTHS[0], min(i + WORD_LENGTHS[1], n) + 1):
-            if rank := ranks.get(lower[i:j]):
+    walk, step = 1, 0  # length and direction of the keyboard walk that ends here
+    alike = [0] * (MAX_UNIT + 1)  # how long the text has repeated what stood so many characters before
+    starts: dict[tuple[int, int], list[int]] = defaultdict(list)
+    for end in range(1, n + 1):
+        bits = best[end - 1] + single[end - 1]
+        for start in range(max(end - WORD_LENGTHS[1], 0), end - WORD_LENGTHS[0] + 1):
+            if rank := ranks.get(lower[start:end]):
                 # One bit for a choice of capitals.
-                spans.append((j, math.log2(rank) + (value[i:j] != lower[i:j])))
-        if date := _DATE.match(value, i):
-            spans.append((date.end(), math.log2(365 * 120)))
-        # A long repeat is followed from its first positions only, not from each one inside it.
-        if (i < repeat_near or i >= repeat_end) and (repeat := _REPEAT.match(value, i)):
-            if i >= repeat_end:
-                repeat_near, repeat_end = i + REPEAT_STARTS, repeat.end()
-            unit = repeat[1]
-            spans.append((repeat.end(), sum(map(_character_bits, unit)) + math.log2(len(repeat[0]) // len(unit))))
-        if i >= walk_end - 1 and i + 1 < n and (step := _NEXT_KEY.get((lower[i], lower[i + 1]))):
-            walk_end = i + 2
-            while walk_end < n and _NEXT_KEY.get((lower[walk_end - 1], lower[walk_end])) == step:
-                walk_end += 1
-            if walk_end - i >= 3:
-                spans.append((walk_end, math.log2(len(_NEXT_KEY)) + math.log2(walk_end - i)))
-        for end, bits in spans:
-            best[end] = min(best[end], here + bits)
+                bits = min(bits, best[start] + math.log2(rank) + (value[start:end] != lower[start:end]))
+        if value[end - 1].isdigit():
+            for start in range(max(end - DATE_LENGTHS[1], 0), end - DATE_LENGTHS[0] + 1):
+                if _DATE.fullmatch(value, start, end):
+                    bits = min(bits, best[start] + math.log2(365 * 120))
+        towards = _NEXT_KEY.get(lower[end - 2:end], 0) if end > 1 else 0
+        walk, step = (walk + 1 if towards == step else 2, towards) if towards else (1, 0)
+        for length in range(3, walk + 1):
+            bits = min(bits, best[end - length] + math.log2(len(_NEXT_KEY)) + math.log2(length))
+        for unit in range(1, min(MAX_UNIT, end - 1) + 1):
+            alike[unit] = alike[unit] + 1 if value[end - 1] == value[end - 1 - unit] else 0
+            if alike[unit] < unit:
+                continue
+            kept, latest = starts[unit, end % unit], end - 2 * unit
+            while kept and kept[0] < end - unit - alike[unit]:
+                kept.pop(0)
+            if all(best[latest] - best[s] < math.log2((latest - s) / (2 * unit) + 1) for s in kept):
+                kept.append(latest)
+            bits = min(bits, sum(single[end - unit:end]) + min(best[s] + math.log2((end - s) // unit) for s in kept))
+        best[end] = bits
+        # No span that ends further on can start at a cheaper place.
+        if bits >= enough and min(best[max(end - LONGEST_WALK, 0):end]) >= enough and not any(a >= u > 0 for u, a in enumerate(alike)):
+            return bits
     return best[n]
 
 
@@ -185,7 +198,7 @@ def find_secrets(text: str | None, min_bits: float = MIN_BITS, ranks: Mapping[st
         # A value inside a judged one is part of it.
         if not taken and start >= judged:
             judged = end
-            if guess_bits(text[start:end], ranks) >= min_bits:
+            if guess_bits(text[start:end], ranks, min_bits) >= min_bits:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

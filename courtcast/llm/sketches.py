@@ -4,9 +4,11 @@ A text's fingerprint keeps every distinct hash of its five-word shingles that
 lies below a fixed fraction of the hash range. Kept hashes are a uniform sample
 of the text's shingles that is the same sample wherever a shingle occurs, so
 the share of one fingerprint found in another estimates how much of the first
-text the second contains, however unequal their lengths, and the union of two
-fingerprints is the fingerprint of both texts together. Everything is a Spark
-SQL expression.
+text the second contains, however unequal their lengths. The union of two
+fingerprints is the fingerprint of both texts together, as long as each has a
+hash below the threshold. Very short texts may have none; they keep their
+smallest hash, which tells equal texts but not that a longer text contains them.
+Everything is a Spark SQL expression.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, zero_bits: int = LE
     """Sorted distinct kept hashes of a text.
 
     The text's smallest hash (unsigned) is always kept, so only texts without
-    words, and null, have an empty sketch; minima merge like the other hashes.
+    words, and null, have an empty sketch.
     """
     def keep(h: Column) -> Column:
         # Flipping the top bit orders signed longs as unsigned ones.
