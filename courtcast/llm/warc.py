@@ -2,15 +2,17 @@
 
 Long records are split into segments: a first record and continuation records
 that name it. Every record has an identifier of its own; pages are known by
-their target address, which may repeat. Reading groups continuations by the record they belong to, orders
-them by segment number, checks the total length and then decodes the chunked
-transfer framing of the HTTP response inside. Pages with equal payloads are
+their target address, which may repeat. Reading groups continuations by the
+record they belong to, orders them by segment number, checks the total length,
+decodes the chunked transfer framing of the HTTP response inside and compares
+the payload with its digest. Pages with equal payloads are
 stored once; the others are revisit records that refer to it.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import io
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 
 from courtcast.llm.storage import open_folder, stored
 
+# The profile of revisits whose payload equals that of the record they refer to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SEGMENT_BYTES = 32 * 1024
 CHUNK_BYTES = 8 * 1024
 # Copies of one payload are spread over so many join keys.
@@ -70,7 +74,8 @@ def http_payload(block: bytes) -> tuple[bytes | None, int]:
 
 
 def _record(kind: str, record_id: str, uri: str, block: bytes, **fields: str | int | None) -> bytes:
-    named = {"WARC-Type": kind, "WARC-Record-ID": f"<{record_id}>", "WARC-Target-URI": uri} | {
+    now = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    named = {"WARC-Type": kind, "WARC-Record-ID": f"<{record_id}>", "WARC-Date": now, "WARC-Target-URI": uri} | {
         f"WARC-{k.replace('_', '-')}": v for k, v in fields.items() if v is not None} | {"Content-Length": len(block)}
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in named.items()) + "\r\n"
     return head.encode() + block + b"\r\n\r\n"
@@ -84,7 +89,7 @@ def page_records(uri: str, payload: bytes, refers_to: str | None,
     digest = f"sha1:{payload_digest(payload)}"
     if refers_to:
         head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-        yield _record("revisit", record_id, uri, head, Refers_To_Target_URI=refers_to, Payload_Digest=digest)
+        yield _record("revisit", record_id, uri, head, Profile=SAME_PAYLOAD, Refers_To_Target_URI=refers_to, Payload_Digest=digest)
         return
     block = http_response(payload)
     if len(block) <= segment_bytes:
@@ -160,8 +165,16 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """All documents of the archives at ``path``, with segments put together.
 
     ``complete`` is false, and the payload null, where segments are missing or
-    repeated, the total length differs, or chunk framing is broken.
+    repeated, the total length differs, chunk framing is broken, or the payload
+    does not have the digest that its record states.
     """
+    def payload(record_type: str, digest: str | None, blocks: list[bytes] | None) -> tuple[bytes | None, int]:
+        if blocks is None:
+            return None, 0
+        found, size = http_payload(b"".join(blocks))
+        damaged = found is not None and record_type != "revisit" and digest and payload_digest(found) != digest
+        return (None, 0) if damaged else (found, size)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
@@ -192,8 +205,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 part = batch.slice(i, 256)
-                found = [http_payload(b"".join(b)) if ok else (None, 0)
-                         for ok, b in zip(part.column(5).to_pylist(), part.column(6).to_pylist(), strict=True)]
+                kind, digest, ok, blocks = (part.column(c).to_pylist() for c in (2, 4, 5, 6))
+                found = [payload(k, d, b if o else None) for k, d, o, b in zip(kind, digest, ok, blocks, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:5], pa.array([p is not None for p, _ in found]), pa.array([n for _, n in found], pa.int64()),
                      pa.array([p for p, _ in found], pa.binary())], fields)
