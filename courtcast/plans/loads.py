@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.functions.time import instant, new_york_day, utc_day
-from courtcast.operators import flatten, matchups, odds
+from courtcast.operators import flatten, matchups, odds, revisions
 from courtcast.operators.snapshots import first_per_key
 from courtcast.plans.defaults import BOOK, FORM_WINDOW, LOOKBACK_DAYS, RUN_DAY
 from courtcast.plans.store import PREDICTION_COLUMNS, TableStore
@@ -77,6 +77,22 @@ def load_finished_games(store: TableStore, game_feed: DataFrame, team_box_feed:
     store.set_cursor(cursor_name, as_of - dt.timedelta(days=1))
 
 
+def with_first_run(game_feed: DataFrame, team_box_feed: DataFrame, last_run: dt.date) -> DataFrame:
+    """All team games before ``last_run``, with their New York day and ``run``: the
+    day of the first run, one a day at 12:00 UTC, that sees both the game's first
+    Finished snapshot and its first box score."""
+    rows = flatten.flatten_team_games(game_feed, team_box_feed, last_run)
+    finals = game_feed.where(F.col("status_long") == "Finished").groupBy(F.col("id").alias("game_id")).agg(
+        F.min("fetched_at").alias("final_at"), new_york_day(instant(F.min_by("date_start", "fetched_at"))).alias("game_day"))
+    boxes = team_box_feed.groupBy(F.col("game_id").alias("box_game"), F.col("team_code").alias("box_code")).agg(
+        F.min("fetched_at").alias("box_at"))
+    seen = rows.join(finals, "game_id").join(
+        boxes, (F.col("game_id") == F.col("box_game")) & F.col("team_code").eqNullSafe(F.col("box_code")))
+    # The first noon after both have arrived.
+    noon = utc_day(F.greatest("final_at", "box_at") + F.expr("INTERVAL 12 HOURS"))
+    return seen.withColumn("run", F.greatest(F.date_add("game_day", 1), noon))
+
+
 def replay_daily_loads(store: TableStore, game_feed: DataFrame, team_box_feed: DataFrame, lookback_days: int,
                        last_run=RUN_DAY) -> DataFrame:
     """Fill ``team_games`` as one load a day at 12:00 UTC would have, and tell
@@ -87,18 +103,9 @@ def replay_daily_loads(store: TableStore, game_feed: DataFrame, team_box_feed: D
     lookback. That day follows from the arrival times, so all runs are one plan.
     """
     last_run = _day(last_run)
-    rows = flatten.flatten_team_games(game_feed, team_box_feed, last_run)
-    finals = game_feed.where(F.col("status_long") == "Finished").groupBy(F.col("id").alias("game_id")).agg(
-        F.min("fetched_at").alias("final_at"), new_york_day(instant(F.min_by("date_start", "fetched_at"))).alias("game_day"))
-    boxes = team_box_feed.groupBy(F.col("game_id").alias("box_game"), F.col("team_code").alias("box_code")).agg(
-        F.min("fetched_at").alias("box_at"))
-    seen = rows.join(finals, "game_id").join(
-        boxes, (F.col("game_id") == F.col("box_game")) & F.col("team_code").eqNullSafe(F.col("box_code")))
-    # The first noon after both have arrived.
-    noon = utc_day(F.greatest("final_at", "box_at") + F.expr("INTERVAL 12 HOURS"))
-    run = F.greatest(F.date_add("game_day", 1), noon)
+    seen, run = with_first_run(game_feed, team_box_feed, last_run), F.col("run")
     in_time = (run <= F.date_add("game_day", lookback_days + 1)) & (run <= F.lit(last_run))
-    seen = seen.withColumn("loaded_on", F.when(in_time, run))
+    seen = seen.withColumn("loaded_on", F.when(in_time, run)).drop("run")
     store.append_new("team_games", seen.where("loaded_on is not null"))
     return seen.select("game_id", "team_code", "game_day", "loaded_on")
 
@@ -231,3 +238,16 @@ def learn_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{run_dir(spark, 'tables')}/team_aliases"
     odds.learn_team_aliases(events, games).write.parquet(target)
     return spark.read.parquet(target)
+
+
+def maintain_matchup_history(spark: SparkSession, data_dir: str, last_run=RUN_DAY) -> DataFrame:
+    """Write the training history as daily runs up to ``last_run`` leave it, and
+    tell when each game was added and when late games changed its form.
+
+    Rows never change once they are seen, so what all runs did follows from the
+    day each row arrived, and all runs are one plan.
+    """
+    games, boxes = _feeds(spark, data_dir, "game_feed", "team_box_feed")
+    seen, _ = staged(with_first_run(games, boxes, _day(last_run)).where(F.col("run") <= F.lit(_day(last_run))), "team_games")
+    write_matchup_history(seen, f"{run_dir(spark, 'tables')}/matchup_history")
+    return revisions.matchup_revisions(seen, FORM_WINDOW)
