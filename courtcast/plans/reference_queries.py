@@ -62,6 +62,7 @@ REFERENCE_SQL = {
 # Loads and streams whose stored result equals another job's result.
 SAME_AS = {
     "load_response_files": "backfill_player_games",
+    "stream_response_files": "backfill_player_games",
     "load_finished_games": "flatten_team_games",
     "stream_finished_games": "flatten_team_games",
     "stream_player_games": "backfill_player_games",
