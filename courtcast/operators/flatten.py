@@ -62,7 +62,7 @@ def rejected(candidates: DataFrame) -> DataFrame:
     return candidates.where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def _linescore_problem_sql(scores: str) -> str:
+def linescore_problem_sql(scores: str) -> str:
     """SQL: fewer than four quarter scores, or one of the first four is not a number."""
     bad = " OR ".join(invalid_sql(f"get({scores}, {i})", "int") for i in range(4))
     return f"(coalesce(size({scores}), -1) < 4 OR {bad})"
@@ -95,7 +95,7 @@ def _game_sides(games: DataFrame) -> DataFrame:
         pts = f"scores_{side}_points"
         scores = f"scores_{side}_linescore"
         cols += [
-            f"{_linescore_problem_sql(scores)} AS {side}_ls_bad",
+            f"{linescore_problem_sql(scores)} AS {side}_ls_bad",
             f"to_json({scores}) AS {side}_ls_text",
             f"CASE WHEN {invalid_sql(pts)} THEN {pts} END AS {side}_pts_bad",
             f"{parsed_sql(pts)} AS {side}_points",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.functions.time import instant, new_york_day, utc_day
-from courtcast.operators import flatten, matchups, odds, revisions
+from courtcast.operators import flatten, matchups, odds, recovery, revisions
 from courtcast.operators.snapshots import first_per_key
 from courtcast.plans.defaults import BOOK, FORM_WINDOW, LOOKBACK_DAYS, RUN_DAY
 from courtcast.plans.store import PREDICTION_COLUMNS, TableStore
@@ -124,6 +124,22 @@ def backfill_player_games(store: TableStore, player_box_feed: DataFrame) -> None
     remove_staged(store.spark, folder)
 
 
+def recover_lost_team_games(store: TableStore, game_feed: DataFrame, player_box_feed: DataFrame, as_of=RUN_DAY) -> DataFrame:
+    """Add the team games that the store lacks and player lines can rebuild, and
+    return them; lost sides that cannot be rebuilt go to the rejects.
+
+    Run after the loads. A rerun finds nothing lost that it could add.
+    """
+    games = flatten.finished_games(game_feed, _day(as_of))
+    candidates, _ = staged(recovery.recovery_candidates(games, player_box_feed, store.read("team_games")))
+    rows = flatten.accepted(candidates, flatten.TEAM_GAME_COLUMNS)
+    # The log tells the player, form and grading streams about new games.
+    rows.write.mode("append").parquet(store.path("team_games_log"))
+    store.append_new("team_games", rows)
+    store.append_new("rejects", flatten.rejected(candidates))
+    return rows
+
+
 def store_predictions(store: TableStore, incoming: DataFrame) -> None:
     """Append forecasts for games not stored yet; the first forecast of a game is kept.
 

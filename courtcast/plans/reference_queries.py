@@ -56,6 +56,7 @@ REFERENCE_SQL = {
     "repair_missing_odds": markets.REPAIRED_PREDICTIONS_SQL,
     "learn_team_aliases": markets.TEAM_ALIASES_SQL,
     "spread_total_returns": markets.SPREAD_TOTAL_RETURNS_SQL,
+    "recovered_team_games": sql.RECOVERED_TEAM_GAMES_SQL,
     "latest_event_prices": sql.LATEST_EVENT_PRICES_SQL,
 }
 
@@ -63,6 +64,7 @@ REFERENCE_SQL = {
 SAME_AS = {
     "load_response_files": "backfill_player_games",
     "stream_response_files": "backfill_player_games",
+    "recover_lost_team_games": "recovered_team_games",
     "load_finished_games": "flatten_team_games",
     "stream_finished_games": "flatten_team_games",
     "stream_player_games": "backfill_player_games",

@@ -50,7 +50,7 @@ fin AS (
 ),
 box AS (
   SELECT * FROM (
-    SELECT b.*, row_number() OVER (PARTITION BY game_id, team_code ORDER BY fetched_at) AS rn
+    SELECT b.*, row_number() OVER (PARTITION BY game_id, team_code ORDER BY fetched_at, team_id) AS rn
     FROM team_box_feed b) t
   WHERE rn = 1
 ),
@@ -601,7 +601,7 @@ IGNORED_BOX_CORRECTIONS_SQL = """WITH d AS (
                      "totReb", "assists", "pFouls", "steals", "turnovers", "blocks"]) + """
   FROM team_box_feed
 ),
-f AS (SELECT * FROM (SELECT d.*, row_number() OVER (PARTITION BY game_id, team_code ORDER BY fetched_at) AS rn
+f AS (SELECT * FROM (SELECT d.*, row_number() OVER (PARTITION BY game_id, team_code ORDER BY fetched_at, team_id) AS rn
       FROM d) t WHERE rn = 1),
 c AS (
   SELECT l.game_id, l.team_code, timezone('UTC', f.fetched_at) AS first_fetched,
@@ -803,3 +803,44 @@ SELECT game_id, team_code, game_day,
    WHERE CAST(game_day + CAST(k AS INTEGER) AS TIMESTAMP) + INTERVAL 12 HOURS > timezone('UTC', ready)
      AND game_day + CAST(k AS INTEGER) <= DATE '{RUN_DAY}') AS loaded_on
 FROM arrived"""
+
+# Team games that no usable team box score gave, summed from player lines.
+_LINE_SUMS = {"fgm": "fgm", "fga": "fga", "ftm": "ftm", "fta": "fta", "tpm": "tpm", "tpa": "tpa", "off_reb": "offReb",
+              "def_reb": "defReb", "tot_reb": "totReb", "assists": "assists", "fouls": "pFouls", "steals": "steals",
+              "turnovers": "turnovers", "blocks": "blocks"}
+
+
+def _side_rows(side: str, other: str, is_home: int) -> str:
+    return f"""SELECT id AS game_id, league, season, TRY_CAST(substr(date_start, 1, 10) AS DATE) AS game_date,
+    teams_{side}_id AS team_id, teams_{side}_name AS team_name, teams_{side}_code AS team_code, {is_home} AS is_home,
+    TRY_CAST(scores_{side}_points AS INTEGER) AS points, TRY_CAST(scores_{other}_points AS INTEGER) AS other_points,
+    scores_{side}_linescore AS ls FROM fin"""
+
+
+def _one_place(made: str, attempted: str) -> str:
+    return f"CASE WHEN {attempted} = 0 THEN 0.0 ELSE CAST((2000 * {made} + {attempted}) // (2 * {attempted}) AS DOUBLE) / 10 END"
+
+
+RECOVERED_TEAM_GAMES_SQL = f"""WITH {TEAM_CANDIDATES_CTE},
+sides AS ({_side_rows('home', 'visitors', 1)} UNION ALL {_side_rows('visitors', 'home', 0)}),
+lost AS (
+  SELECT * FROM sides s WHERE NOT EXISTS (
+    SELECT 1 FROM team_games t
+    WHERE t.game_id = s.game_id AND (t.is_home = s.is_home OR t.team_code IS NOT DISTINCT FROM s.team_code))),
+first_lines AS (
+  SELECT * FROM (
+    SELECT p.*, row_number() OVER (PARTITION BY game_id, player_id ORDER BY fetched_at) AS rn FROM player_box_feed p) t
+  WHERE rn = 1),
+sums AS (
+  SELECT l.game_id, l.is_home, SUM({_val('p.points', 'int')}) AS line_points,
+    {', '.join(f'SUM({_val(f"p.{field}", "int")}) AS {name}' for name, field in _LINE_SUMS.items())},
+    bool_or({' OR '.join(_bad(f'p.{field}', 'int') for field in ['points', *_LINE_SUMS.values()])}) AS bad
+  FROM lost l JOIN first_lines p ON p.game_id = l.game_id AND p.team_id = l.team_id
+  GROUP BY l.game_id, l.is_home)
+SELECT game_id, league, season, game_date, team_name, team_code, is_home, points,
+  {', '.join(f"{_val(f'ls[{i}]', 'int')} AS q{i}" for i in range(1, 5))}, points - other_points AS plus_minus,
+  fgm, fga, {_one_place('fgm', 'fga')} AS fgp, ftm, fta, {_one_place('ftm', 'fta')} AS ftp,
+  tpm, tpa, {_one_place('tpm', 'tpa')} AS tpp, off_reb, def_reb, tot_reb, assists, fouls, steals, turnovers, blocks
+FROM lost JOIN sums USING (game_id, is_home)
+WHERE NOT bad AND line_points = points AND other_points IS NOT NULL AND team_name IS NOT NULL
+  AND COALESCE(len(ls), 0) >= 4 AND NOT ({_LS_BAD})"""

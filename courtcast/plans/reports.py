@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.operators import (certainty, flatten, form, grading, levels, matchups, odds, players, quality, sketches,
-                                 standings)
+from courtcast.operators import (certainty, flatten, form, grading, levels, matchups, odds, players, quality,
+                                 recovery, sketches, standings)
 from courtcast.operators.snapshots import latest_snapshots
 from courtcast.plans.defaults import (BOOK, FOCUS_LEAGUE, FORECAST_FIRST_DAY, FORM_WINDOW, LONG_GAMES,
                                       ODDS_POLL_CUTOFF, RUN_DAY, SCORECARD_GAMES, SEASON, SHORT_GAMES,
@@ -31,6 +31,14 @@ def load_player_games(spark: SparkSession, data_dir: str, as_of=RUN_DAY) -> Data
     return flatten.backfill_player_games(lines, load_team_games(spark, data_dir, as_of))
 
 
+def recovered_team_games(spark: SparkSession, data_dir: str, as_of=RUN_DAY) -> DataFrame:
+    """Team games lost for want of a usable box score, rebuilt from player lines."""
+    games, lines = _feeds(spark, data_dir, "game_feed", "player_box_feed")
+    candidates = recovery.recovery_candidates(
+        flatten.finished_games(games, as_of), lines, load_team_games(spark, data_dir, as_of))
+    return flatten.accepted(candidates, flatten.TEAM_GAME_COLUMNS)
+
+
 def load_matchups(spark, data_dir, season=SEASON, limit=TRAIN_LIMIT, as_of=RUN_DAY) -> DataFrame:
     return matchups.matchup_training_set(load_team_games(spark, data_dir, as_of), season, limit, FORM_WINDOW)
 
