@@ -34,11 +34,15 @@ def align_name(name: Column) -> Column:
     return out
 
 
+def scheduled_games(game_feed: DataFrame, day: dt.date | str, status: str = "Scheduled") -> DataFrame:
+    """Latest snapshots with ``status`` whose game starts on New York ``day``."""
+    return latest_snapshots(game_feed).where(
+        (F.col("status_long") == status) & (F.col("game_day") == F.lit(day).cast("date")))
+
+
 def eastern_day_slate(game_feed: DataFrame, day: dt.date | str, status: str = "Scheduled") -> DataFrame:
     """Games whose latest snapshot has ``status`` and starts on New York ``day``."""
-    games = latest_snapshots(game_feed)
-    games = games.where((F.col("status_long") == status) & (F.col("game_day") == F.lit(day).cast("date")))
-    return games.select(
+    return scheduled_games(game_feed, day, status).select(
         F.col("id").alias("game_id"), "start_utc",
         F.col("teams_home_code").alias("home_code"), F.col("teams_visitors_code").alias("visitor_code"),
         F.col("teams_home_name").alias("home_name"), F.col("teams_visitors_name").alias("visitor_name"),

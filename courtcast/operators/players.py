@@ -140,10 +140,10 @@ def unmatched_player_teams(player_games: DataFrame, team_games: DataFrame) -> Da
 SAT_OUT = "coalesce(minutes = 0, points IS NULL)"
 
 
-def known_player_lines(player_box_feed: DataFrame) -> DataFrame:
+def known_player_lines(player_box_feed: DataFrame, keep: tuple[str, ...] = ("league",)) -> DataFrame:
     """First delivery per game and player, with missing numbers left unknown,
     and ``played``: null for lines with unreadable values."""
-    lines = player_line_candidates(first_player_lines(player_box_feed), null_as_zero=False, keep=("league",))
+    lines = player_line_candidates(first_player_lines(player_box_feed), null_as_zero=False, keep=keep)
     return lines.withColumn("played", F.when(F.col("reject_reason").isNull(), ~F.expr(SAT_OUT)))
 
 
