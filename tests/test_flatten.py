@@ -116,3 +116,9 @@ def test_odd_tables_flatten_with_unique_keys(spark):
     tg = flatten.accepted(cands, flatten.TEAM_GAME_COLUMNS)
     pc = flatten.backfill_candidates(lines, tg)
     assert pc.count() == pc.select("game_id", "player_id").distinct().count()
+
+
+def test_player_lines_are_not_sorted_before_they_are_dealt_out(spark, like):
+    lines = frame(spark, like["player_box_feed"], [{"game_id": 1, "player_id": 1}])
+    plan = flatten.flatten_player_games(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
