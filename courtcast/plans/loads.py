@@ -118,7 +118,7 @@ def backfill_player_games(store: TableStore, player_box_feed: DataFrame) -> None
     candidates = flatten.backfill_candidates(player_box_feed, store.read("team_games"), store.read("player_loads"))
     candidates, folder = staged(candidates)
     rows = flatten.accepted(candidates, flatten.PLAYER_GAME_COLUMNS)
-    store.append_new("player_games", rows)
+    store.append("player_games", store.unseen("player_games", rows))
     store.append_new("rejects", flatten.rejected(candidates))
     store.append_new("player_loads", rows.select("game_id").distinct())
     remove_staged(store.spark, folder)

@@ -81,7 +81,8 @@ def read_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     except AnalysisException as fault:
         if fault.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        # The limit lets the optimizer see that there are no rows, so a join with them shuffles nothing.
+        return spark.createDataFrame([], schema).limit(0)
 
 
 class TableStore:
@@ -114,6 +115,11 @@ class TableStore:
         self._append(table, self.unseen(table, rows))
         remove_staged(self.spark, folder)
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Append ``rows`` that the caller has already found to be new."""
+        schema, _, _ = TABLES[table]
+        self._append(table, rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+
     def _append(self, table: str, rows: DataFrame) -> None:
         _, partitions, _ = TABLES[table]
         writer = rows.write.mode("append")
@@ -127,15 +133,34 @@ class TableStore:
         """The ``rows`` whose key is not stored yet. Only stored files whose range
         of ids meets the rows' ids are read; where the rows are costly to compute,
         ``ids`` may hold their ids."""
-        schema, _, key = TABLES[table]
-        files = self.files_for(table, rows if ids is None else ids)
+        stored = self.stored_near(table, rows if ids is None else ids)
+        return rows if stored is None else anti_join(rows, stored, TABLES[table][2])
+
+    def stored_near(self, table: str, ids: DataFrame) -> DataFrame | None:
+        """The rows of the stored files that may hold a key of ``ids``; None if no file may."""
+        files = self.files_for(table, ids)
         if files is None:
-            stored = self.read(table)
-        elif files:
-            stored = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*files)
-        else:
-            return rows
-        return anti_join(rows, stored, key)
+            return self.read(table)
+        schema, _, _ = TABLES[table]
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*files) if files else None
+
+    def without_settled(self, table: str, source: str, candidates: DataFrame, games: DataFrame) -> DataFrame:
+        """The ``candidates`` of ``games`` whose key is neither in ``table`` nor
+        among the rejects of ``source``.
+
+        What is settled is gathered per game, so only short keys are shuffled
+        and candidates that lie together by game stay where they are.
+        """
+        game, *rest = TABLES[table][2]
+        refused = self.read("rejects").where(F.col("source") == source).select(
+            F.substring_index("record_key", ":", 1).cast("long").alias("game_id"), "record_key")
+        stored = self.stored_near(table, games)
+        if stored is not None:
+            refused = refused.union(stored.select(game, F.concat_ws(":", *[F.col(c).cast("string") for c in (game, *rest)])))
+        settled = refused.join(games.select("game_id"), "game_id", "left_semi").groupBy("game_id").agg(
+            F.collect_set("record_key").alias("_settled"))
+        known = F.coalesce(F.array_contains("_settled", F.col("record_key")), F.lit(False))
+        return candidates.join(settled, "game_id", "left").where(~known).drop("_settled")
 
     # ---- which stored files can hold a key ----
 

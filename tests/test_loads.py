@@ -89,3 +89,9 @@ def test_appends_read_only_files_that_can_hold_their_keys(spark):
     games([77_000]).write.mode("append").parquet(store.path("player_loads"))
     store.append_new("player_loads", games([77_000, 77_001]))
     assert store.read("player_loads").where("game_id >= 77000").count() == 2
+
+
+def test_first_append_joins_nothing(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="courtcast-first-"))
+    rows = spark.range(3).selectExpr("id AS game_id", "id AS player_id")
+    assert "Join" not in store.unseen("player_games", rows)._jdf.queryExecution().executedPlan().toString()
