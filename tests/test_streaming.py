@@ -100,3 +100,41 @@ def test_stream_keeps_batch_rules_for_odd_rows(spark, sf001):
     got = store.read("team_games")
     assert sorted((r.game_id, r.team_code or "") for r in got.collect()) == [(2, ""), (2, "HOM")]
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_only_boxes_of_unfinished_games_wait(spark, sf001):
+    from tests.builders import box, frame, game
+    games, boxes = read_table(spark, sf001, "game_feed"), read_table(spark, sf001, "team_box_feed")
+    h, v = (1, "HOM", "Home Team"), (2, "VIS", "Visitor Team")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="courtcast-wait-"))
+    load = game_load.GameLoad(store, games.schema, boxes.schema)
+
+    def arrive(number, finals, deliveries):
+        a = frame(spark, games, [game(g, "2025-01-01T20:00:00Z", h, v) for g in finals]).withColumn("_kind", F.lit("game"))
+        b = frame(spark, boxes, deliveries).withColumn("_kind", F.lit("box"))
+        load(a.unionByName(b, allowMissingColumns=True), number)
+        return [sorted(r.game_id for r in spark.read.parquet(store.path("box_deliveries")).collect()),
+                sorted((r.game_id, r.team_code) for r in store.read("team_games").collect())]
+
+    assert arrive(0, [1], [box(1, h), box(2, v)]) == [[2], [(1, "HOM")]]
+    assert arrive(1, [2], [box(1, h), box(2, h)]) == [[2], [(1, "HOM"), (2, "HOM"), (2, "VIS")]]
+
+
+def test_only_lines_of_games_not_stored_wait(spark, sf001):
+    from tests.builders import frame, team_game, ts
+    like = read_table(spark, sf001, "player_box_feed")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="courtcast-wait-"))
+    load = player_load.PlayerLoad(store, like.schema)
+
+    def arrive(number, stored, lines):
+        rows = [{"game_id": g, "player_id": 7, "season": 1999, "points": p, "fetched_at": ts(at)} for g, p, at in lines]
+        a = frame(spark, like, rows).withColumn("_kind", F.lit("line"))
+        b = spark.createDataFrame([(g,) for g in stored], "game_id long").withColumn("_kind", F.lit("game"))
+        store.append("team_games", frame(spark, store.read("team_games"), [team_game(g, "HOM", "2025-01-01") for g in stored]))
+        load(a.unionByName(b, allowMissingColumns=True), number)
+        return [sorted(r.game_id for r in spark.read.parquet(store.path("waiting_lines")).collect()),
+                sorted((r.game_id, r.points) for r in store.read("player_games").where("season <> 1999").collect())]
+
+    assert arrive(0, [1], [(1, "10", "2025-01-02"), (2, "20", "2025-01-02")]) == [[2], [(1, 10)]]
+    # The line that waited is the earliest; a repeat of a stored line adds nothing.
+    assert arrive(1, [2], [(1, "11", "2025-01-03"), (2, "21", "2025-01-03")]) == [[2], [(1, 10), (2, 20)]]
