@@ -47,3 +47,9 @@ def test_prices_alias_and_first_event(spark, like):
         feed, "2026-01-10", "Harbor Line", "2026-01-10T14:00:00Z")).collect()}
     assert (got[1].home_odds, got[1].visitor_odds) == (1.7, 2.2)
     assert (got[2].home_odds, got[2].visitor_odds) == (0.0, 0.0)
+
+
+def test_aliases_are_learnt_without_broadcasting_the_pairings(spark, sf001):
+    rows = odds.learn_team_aliases(read_table(spark, sf001, "odds_feed"), read_table(spark, sf001, "game_feed"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [league" in "".join(p for p in plan.splitlines() if "at_home" in p)
