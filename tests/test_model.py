@@ -74,3 +74,13 @@ def test_saved_model_gives_identical_forecasts(rows, model):
 def test_training_rows_drop_null_features(spark, rows):
     assert rows.where(" OR ".join(f"{c} IS NULL" for c in FORM_FEATURES)).count() == 0
     assert training_rows(rows.limit(3)).count() == 3
+
+
+def test_league_matchups_keep_the_newest_games_of_each_league(spark):
+    from courtcast.plans.store import TEAM_GAMES_SCHEMA
+    from tests.builders import frame, team_game
+    rows = [team_game(g, code, f"2025-11-{g:02}", home, league="ab"[g % 2], season=2025)
+            for g in range(1, 9) for home, code in enumerate(("VIS", "HOM"))]
+    team_games = frame(spark, spark.createDataFrame([], TEAM_GAMES_SCHEMA), rows)
+    got = forecast.league_matchups(team_games, ["a", "b"], limit=2).select("league", "game_id").collect()
+    assert sorted(map(tuple, got)) == [("a", 6), ("a", 8), ("b", 5), ("b", 7)]
