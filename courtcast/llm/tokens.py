@@ -51,7 +51,9 @@ class PieceEncoder(dict):
         return cls._built[key]
 
     def _whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        # The fast call skips the offsets, which nobody reads here.
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", found.ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= MAX_PIECES:
