@@ -20,9 +20,13 @@ _S = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # the mark belongs with the punctuation behind it, so words that end in them are not cut off before it.
 _PLAIN = "0-9A-Za-zß-öø-ÿ"
 # A word with the one space before it, cut off before a full stop or comma; then runs of white space.
-PIECES = re.compile(rf" ?[^\W_]+(?=[.,])(?<=[{_PLAIN}])| ?[^{_S}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
+# Most words end at a space, which the first branch takes too, so that they are read only once.
+PIECES = re.compile(rf" ?[{_PLAIN}À-ÖØ-Þ]++(?=[ .,])(?<=[{_PLAIN}])| ?[^{_S}]++|[{_S}]+(?![^{_S}])|[{_S}]+")
 # Words alone, for tokenizers that drop white space.
 WORDS = re.compile(rf"[^{_S}]+")
+# Letters that are normalised one by one, and a word of nothing else.
+LETTERS = "".join(c for c in map(chr, range(ord("A"), 0x100)) if c.isalpha() and c not in "ªµº")
+LETTER_WORD = re.compile(rf" ?[{LETTERS}]+")
 MAX_PIECES = 400_000
 
 
@@ -40,7 +44,10 @@ class PieceEncoder(dict):
     def __init__(self, tokenizer_json: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.special = [t["content"] for t in json.loads(tokenizer_json).get("added_tokens") or []]
+        self.forms = self._letter_forms()
+        self.earlier: dict[str, bytes] = {}
 
     @classmethod
     def shared(cls, tokenizer_json: str) -> PieceEncoder:
@@ -50,17 +57,43 @@ class PieceEncoder(dict):
             cls._built[key] = cls(tokenizer_json)
         return cls._built[key]
 
+    def _letter_forms(self) -> dict[int, str] | None:
+        """What the tokenizer's model gets to see of each letter and of the space
+        before a word; None if a word of letters may be changed in other ways."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+
+        def seen(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+        forms = {ord(c): "".join(seen(c)) for c in LETTERS}
+        forms[ord(" ")] = "".join(seen(" a")).removesuffix(forms[ord("a")])
+        # Up, down and up again in the alphabet, so that a split between cases shows.
+        words = [LETTERS + LETTERS[::-1] + LETTERS, " " + LETTERS]
+        return forms if all(seen(w) == [w.translate(forms)] for w in words) else None
+
     def _whole(self, text: str) -> bytes:
         # The fast call skips the offsets, which nobody reads here.
         (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return array("I", found.ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MAX_PIECES:
+        if len(self) >= MAX_PIECES // 2:
+            # Pieces that come again are taken over from the earlier half; the others are dropped with it.
+            self.earlier = dict(self)
             self.clear()
-        ids = self[piece] = self._whole(piece)
+        ids = self.earlier.get(piece)
+        if ids is None:
+            ids = self._new(piece)
+        self[piece] = ids
         return ids
 
+    def _new(self, piece: str) -> bytes:
+        if self.forms and LETTER_WORD.fullmatch(piece):
+            # Most new pieces are such words; the model alone takes a third of the time.
+            return array("I", [t.id for t in self.model.tokenize(piece.translate(self.forms))]).tobytes()
+        return self._whole(piece)
+
     def encode(self, text: str | None) -> bytes:
         """All ids of ``text``; null counts as empty. White space next to a
         special token belongs to neither side, so such texts are encoded whole."""
