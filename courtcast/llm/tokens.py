@@ -11,6 +11,7 @@ import json
 import re
 import zlib
 from array import array
+from itertools import islice
 
 from tokenizers import Tokenizer
 
@@ -19,9 +20,12 @@ _S = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Letters and digits that normalisation leaves single. Others may turn into a letter and a mark, and
 # the mark belongs with the punctuation behind it, so words that end in them are not cut off before it.
 _PLAIN = "0-9A-Za-zß-öø-ÿ"
-# A word with the one space before it, cut off before a full stop or comma; then runs of white space.
-# Most words end at a space, which the first branch takes too, so that they are read only once.
-PIECES = re.compile(rf" ?[{_PLAIN}À-ÖØ-Þ]++(?=[ .,])(?<=[{_PLAIN}])| ?[^{_S}]++|[{_S}]+(?![^{_S}])|[{_S}]+")
+# ASCII punctuation, which no normalisation joins to the letter before it.
+_MARKS = r"!-/:-@\[-`{-~"
+# A word with the one space before it, cut off before punctuation, so that the word is the same piece with
+# and without it; then runs of white space. Most words end at a space or a line's end, which the first
+# branch takes too, so that they are read only once.
+PIECES = re.compile(rf" ?[{_PLAIN}À-ÖØ-Þ]++(?=[ \n{_MARKS}])(?<=[{_PLAIN}])| ?[^{_S}]++|[{_S}]+(?![^{_S}])|[{_S}]+")
 # Words alone, for tokenizers that drop white space.
 WORDS = re.compile(rf"[^{_S}]+")
 # Letters that are normalised one by one, and a word of nothing else.
@@ -37,7 +41,10 @@ def read_tokenizer(path: str) -> str:
 
 
 class PieceEncoder(dict):
-    """Pieces of text to their ids, as little-endian unsigned 32-bit bytes."""
+    """Pieces of text to their ids, as little-endian unsigned 32-bit bytes.
+
+    Many pieces occur only once. When half the room is taken, new ones wait in
+    ``earlier``, from which the oldest are dropped, until they come again."""
 
     _built: dict[int, PieceEncoder] = {}
 
@@ -78,18 +85,27 @@ class PieceEncoder(dict):
         return array("I", found.ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MAX_PIECES // 2:
-            # Pieces that come again are taken over from the earlier half; the others are dropped with it.
-            self.earlier = dict(self)
-            self.clear()
-        ids = self.earlier.get(piece)
+        some = MAX_PIECES // 16 + 1
+        ids = self.earlier.pop(piece, None)
         if ids is None:
             ids = self._new(piece)
+            if len(self) >= MAX_PIECES // 2:
+                if len(self) + len(self.earlier) >= MAX_PIECES:
+                    for oldest in list(islice(self.earlier, some)):
+                        del self.earlier[oldest]
+                self.earlier[piece] = ids
+                return ids
+        if len(self) >= MAX_PIECES * 3 // 4:
+            # Those kept longest have to come again to stay.
+            for oldest in list(islice(self, some)):
+                self.earlier[oldest] = self.pop(oldest)
         self[piece] = ids
         return ids
 
     def _new(self, piece: str) -> bytes:
-        if self.forms and LETTER_WORD.fullmatch(piece):
+        word = piece.removeprefix(" ")
+        # The test for ASCII letters is the faster one and settles most words.
+        if self.forms and (word.isascii() and word.isalpha() or LETTER_WORD.fullmatch(piece)):
             # Most new pieces are such words; the model alone takes a third of the time.
             return array("I", [t.id for t in self.model.tokenize(piece.translate(self.forms))]).tobytes()
         return self._whole(piece)
